@@ -74,9 +74,7 @@ def products_missing_cost(t: Tables, o: Options = DEFAULT_OPTIONS) -> DataFrame:
 
 def _duplicate_names(df: DataFrame, id_col: str, cols: list[str], text: str) -> DataFrame:
     found = duplicate_values(df.select(id_col, *cols), "name")
-    return _described(
-        found.select(id_col, *cols, "duplicate_count"), text
-    ).orderBy(F.col("name").asc(), F.col("last_modified_date_time").desc_nulls_last(), F.col(id_col))
+    return _described(found.select(id_col, *cols, "duplicate_count"), text)
 
 
 def products_duplicate_names(t: Tables, o: Options = DEFAULT_OPTIONS) -> DataFrame:
@@ -353,25 +351,45 @@ def inventory_phantom_stock(t: Tables, o: Options = DEFAULT_OPTIONS) -> DataFram
     )
 
 
+# Report order of the three duplicate-name detectors: name ascending, then the last-modified
+# text descending with NULL lowest, then the record id to make ties deterministic.
+def _name_order(id_col: str) -> Callable[[], tuple]:
+    def order() -> tuple:
+        return (F.col("name").asc(), F.col("last_modified_date_time").desc_nulls_last(), F.col(id_col))
+
+    return order
+
+
 @dataclass(frozen=True)
 class Detector:
+    """A rule: its view name, its plan, the tables it reads and its report order (if any).
+
+    Snapshots store findings unsorted; only direct reports apply ``order``.
+    """
+
     name: str
     run: Callable[[Tables, Options], DataFrame]
     inputs: tuple[str, ...]
-    key: tuple[str, ...] = field(default=())
+    order: Callable[[], tuple] | None = field(default=None)
 
 
 # Canonical order of the rule pack's detectors.
 DETECTORS: tuple[Detector, ...] = (
     Detector("products_missing_cost", products_missing_cost, ("products", "vendor_items")),
-    Detector("products_duplicate_names", products_duplicate_names, ("products",)),
+    Detector(
+        "products_duplicate_names", products_duplicate_names, ("products",), _name_order("product_id")
+    ),
     Detector("products_no_vendor", products_no_vendor, ("products", "vendor_items")),
     Detector("products_orphaned_boms", products_orphaned_boms, ("item_boms", "products")),
     Detector("products_inactive_in_active_boms", products_inactive_in_active_boms, ("products", "item_boms")),
     Detector("products_inconsistent_units", products_inconsistent_units, ("products", "item_boms")),
     Detector("vendors_no_products", vendors_no_products, ("vendor_accounts", "vendor_items")),
-    Detector("vendors_duplicate_names", vendors_duplicate_names, ("vendor_accounts",)),
-    Detector("customers_duplicate_names", customers_duplicate_names, ("customers",)),
+    Detector(
+        "vendors_duplicate_names", vendors_duplicate_names, ("vendor_accounts",), _name_order("vendor_id")
+    ),
+    Detector(
+        "customers_duplicate_names", customers_duplicate_names, ("customers",), _name_order("customer_id")
+    ),
     Detector("customers_no_orders", customers_no_orders, ("customers", "sales_orders")),
     Detector(
         "orders_stale_draft", orders_stale_draft,
@@ -389,9 +407,13 @@ DETECTOR_NAMES: tuple[str, ...] = tuple(d.name for d in DETECTORS)
 BY_NAME: dict[str, Detector] = {d.name: d for d in DETECTORS}
 
 
-def run_detector(name: str, tables: Tables, options: Options = DEFAULT_OPTIONS) -> DataFrame:
-    """Findings of one detector by name."""
-    return BY_NAME[name].run(tables, options)
+def run_detector(
+    name: str, tables: Tables, options: Options = DEFAULT_OPTIONS, ordered: bool = True
+) -> DataFrame:
+    """Findings of one detector by name, in report order when ``ordered`` and it has one."""
+    detector = BY_NAME[name]
+    found = detector.run(tables, options)
+    return found.orderBy(*detector.order()) if ordered and detector.order else found
 
 
 def finding_record_id(name: str, findings: DataFrame):
