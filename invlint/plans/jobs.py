@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from invlint.functions.parsing import age_millis, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
-from invlint.plans import detectors, snapshot
+from invlint.plans import boms, detectors, duplicates, snapshot
 from invlint.plans.detectors import DEFAULT_OPTIONS, Options, run_detector
 from invlint.sources.store import store_root
 from invlint.sources.tables import load_report, load_tables as scan_tables
@@ -189,15 +189,86 @@ def issues_ranking(spark: SparkSession, root: str) -> DataFrame:
     return release_snapshot(spark, root)
 
 
-__all__ = [d.name for d in detectors.DETECTORS] + [
-    "AS_OF",
-    "DEFAULT_OPTIONS",
-    "issue_views_sql",
-    "issues_ranking",
-    "issues_snapshot",
-    "issues_summary",
-    "lenient_real",
-    "load_tables",
-    "order_age_days",
-    "release_snapshot",
-]
+
+
+# Multi-level BOM reports.
+
+
+def bom_explosion(spark: SparkSession, root: str) -> DataFrame:
+    """Every component reachable from every BOM parent, with its shortest depth."""
+    return boms.bom_explosion(spark, scan_tables(spark, root, ["item_boms"]))
+
+
+def bom_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Products that are, at some depth, a component of themselves."""
+    return boms.bom_cycles(spark, scan_tables(spark, root, ["item_boms", "products"]))
+
+
+def bom_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Levels below each BOM parent, marking those whose structure loops."""
+    return boms.bom_depth(spark, scan_tables(spark, root, ["item_boms"]))
+
+
+def deep_inactive_components(spark: SparkSession, root: str) -> DataFrame:
+    """Missing or inactive components at any depth inside active products."""
+    return boms.deep_inactive_components(spark, scan_tables(spark, root, ["item_boms", "products"]))
+
+
+def component_where_used(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level products containing each component at any depth."""
+    return boms.component_where_used(spark, scan_tables(spark, root, ["item_boms", "products"]))
+
+
+def bom_self_references(spark: SparkSession, root: str) -> DataFrame:
+    """BOM rows whose component is their own parent."""
+    return boms.bom_self_references(scan_tables(spark, root, ["item_boms", "products"]))
+
+
+def boms_missing_parent(spark: SparkSession, root: str) -> DataFrame:
+    """BOM rows whose parent is NULL or missing."""
+    return boms.boms_missing_parent(scan_tables(spark, root, ["item_boms", "products"]))
+
+
+# Merge review.
+
+_PARTIES = ["products", "vendor_accounts", "customers"]
+
+
+def duplicate_name_groups(spark: SparkSession, root: str) -> DataFrame:
+    """One row per exactly repeated party name, with its members."""
+    return duplicates.duplicate_name_groups(scan_tables(spark, root, _PARTIES))
+
+
+def normalized_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    """Parties whose names match ignoring case, spacing and Unicode form."""
+    return duplicates.normalized_duplicate_names(scan_tables(spark, root, _PARTIES))
+
+
+def products_duplicate_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Products sharing a stock code."""
+    return duplicates.products_duplicate_skus(scan_tables(spark, root, ["products"]))
+
+
+def duplicate_party_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors and customers sharing a code within their table."""
+    return duplicates.duplicate_party_codes(scan_tables(spark, root, _PARTIES[1:]))
+
+
+def duplicate_vendor_links(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor-product pairs linked more than once."""
+    return duplicates.duplicate_vendor_links(scan_tables(spark, root, ["vendor_items"]))
+
+
+def duplicate_order_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Order numbers used by more than one order of a kind."""
+    return duplicates.duplicate_order_numbers(scan_tables(spark, root, ["purchase_orders", "sales_orders"]))
+
+
+def duplicate_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Products grouped transitively by shared name or stock code."""
+    return duplicates.duplicate_entity_clusters(spark, scan_tables(spark, root, ["products"]))
+
+
+def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's nearest differently-normalized name at trigram Jaccard 0.8 or more."""
+    return duplicates.near_duplicate_names(scan_tables(spark, root, ["products"]))
