@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from invlint.functions.parsing import age_millis, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
-from invlint.plans import boms, detectors, duplicates, snapshot
-from invlint.plans.detectors import DEFAULT_OPTIONS, Options, run_detector
-from invlint.sources.store import store_root
+from invlint.plans import boms, duplicates, remediation, snapshot
+from invlint.plans.detectors import Options, run_detector
+from invlint.sources.store import read_stored, store_root, write_table
 from invlint.sources.tables import load_report, load_tables as scan_tables
 
 AS_OF = "2026-07-01T00:00:00Z"
@@ -189,8 +189,6 @@ def issues_ranking(spark: SparkSession, root: str) -> DataFrame:
     return release_snapshot(spark, root)
 
 
-
-
 # Multi-level BOM reports.
 
 
@@ -272,3 +270,40 @@ def duplicate_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
     """Each product's nearest differently-normalized name at trigram Jaccard 0.8 or more."""
     return duplicates.near_duplicate_names(scan_tables(spark, root, ["products"]))
+
+
+# Resolve stage.
+
+
+def remediation_store(spark: SparkSession, root: str) -> str:
+    """The store of the resolve jobs, one per source folder."""
+    return store_root(spark, "resolve-" + posixpath.basename(root.rstrip("/")))
+
+
+def apply_fixes(spark: SparkSession, root: str) -> DataFrame:
+    """Zero every negative stock quantity, store the corrected inventory_lines and return it."""
+    tables = scan_tables(spark, root, ["inventory_lines", "products", "locations"])
+    fixes = remediation.negative_stock_fixes(tables, OPTIONS)
+    fixed = remediation.apply_fixes(tables["inventory_lines"], "inventory_line_id", fixes)
+    store = remediation_store(spark, root)
+    write_table(fixed, store, "inventory_lines")
+    return read_stored(spark, store, "inventory_lines")
+
+
+def resolve_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Fix negative stock, log the changes and re-snapshot; counts before and after."""
+    return remediation.resolve_cycle(
+        spark, scan_tables(spark, root), remediation_store(spark, root), AS_OF, OPTIONS
+    )
+
+
+def issues_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Findings new, resolved or persisting between the original run and the resolved one."""
+    tables = scan_tables(spark, root)
+    first = store_root(spark, "delta-before-" + posixpath.basename(root.rstrip("/")))
+    snapshot.write_snapshots(tables, first, OPTIONS)
+    second = remediation_store(spark, root)
+    remediation.resolve_cycle(spark, tables, second, AS_OF, OPTIONS)
+    return snapshot.snapshot_delta(
+        snapshot.snapshot_findings(spark, first), snapshot.snapshot_findings(spark, second)
+    )
