@@ -69,16 +69,17 @@ def longest_paths(spark: SparkSession, edges: DataFrame, nodes: DataFrame) -> Da
     """Length of the longest path starting at each of ``nodes`` (column ``node``) in a DAG.
 
     ``edges`` (src, dst) must reach no cycle from ``nodes``. Height iteration: every node starts
-    at 0 and each round sets ``height(v) = 1 + max height(child)``; after as many rounds as
-    the longest path nothing changes and the loop ends.
+    at 0 and each round sets ``height(v) = 1 + max height(child)``; a child that is not among
+    ``nodes`` is a leaf of height 0. After as many rounds as the longest path nothing changes
+    and the loop ends.
     """
     edges = cut_lineage(spark, edges)
     heights = cut_lineage(spark, nodes.select("node").distinct().withColumn("height", F.lit(0)))
     while True:
         raised = (
-            edges.join(heights.select(F.col("node").alias("dst"), "height"), "dst")
+            edges.join(heights.select(F.col("node").alias("dst"), "height"), "dst", "left")
             .groupBy(F.col("src").alias("node"))
-            .agg((F.max("height") + 1).alias("_up"))
+            .agg((F.max(F.coalesce(F.col("height"), F.lit(0))) + 1).alias("_up"))
         )
         nxt = cut_lineage(
             spark,
