@@ -71,6 +71,18 @@ def referenced_status(
     return joined.withColumn("_found", F.coalesce(F.col("_found"), F.lit(False)))
 
 
+def reference_state(df: DataFrame, ref: str, target: DataFrame, target_key: str, out: str = "ref_state") -> DataFrame:
+    """Add ``out``: 'missing' when ``df[ref]`` is NULL, 'unknown' when it matches no target key.
+
+    NULL when the reference resolves. The target keys are de-duplicated before the left join,
+    so each row of ``df`` appears exactly once in the result.
+    """
+    keys = target.select(F.col(target_key).alias("_ref_key")).where(F.col("_ref_key").isNotNull()).distinct()
+    joined = df.join(keys.withColumn("_ref_hit", F.lit(True)), df[ref] == F.col("_ref_key"), "left")
+    state = F.when(F.col(ref).isNull(), F.lit("missing")).when(F.col("_ref_hit").isNull(), F.lit("unknown"))
+    return joined.withColumn(out, state).drop("_ref_key", "_ref_hit")
+
+
 def broken_reference_reason(found: Column, flag: Column, missing: str, inactive: str) -> Column:
     """``missing`` when the reference matched nothing, ``inactive`` when its flag is 0, else NULL.
 

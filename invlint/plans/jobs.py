@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from invlint.functions.parsing import age_millis, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
-from invlint.plans import boms, duplicates, remediation, snapshot
+from invlint.plans import boms, duplicates, integrity, remediation, snapshot
 from invlint.plans.detectors import Options, run_detector
 from invlint.sources.store import read_stored, store_root, write_table
 from invlint.sources.tables import load_report, load_tables as scan_tables
@@ -307,3 +307,55 @@ def issues_delta(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.snapshot_delta(
         snapshot.snapshot_findings(spark, first), snapshot.snapshot_findings(spark, second)
     )
+
+
+# Integrity reports: what the detectors skip over.
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and dangling references of every foreign key column."""
+    return integrity.referential_integrity_report(scan_tables(spark, root))
+
+
+def orders_missing_counterparty(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose vendor or customer is NULL or unknown."""
+    return integrity.orders_missing_counterparty(
+        scan_tables(spark, root, ["purchase_orders", "vendor_accounts", "sales_orders", "customers"])
+    )
+
+
+def orders_headerless_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose header is NULL or missing."""
+    return integrity.orders_headerless_lines(
+        scan_tables(spark, root, ["purchase_order_lines", "purchase_orders", "sales_order_lines", "sales_orders"])
+    )
+
+
+def inventory_unmatched_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stock lines whose product or location is NULL or missing."""
+    return integrity.inventory_unmatched_lines(scan_tables(spark, root, ["inventory_lines", "products", "locations"]))
+
+
+def vendor_items_dangling(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor item links whose vendor or product is NULL or missing."""
+    return integrity.vendor_items_dangling(scan_tables(spark, root, ["vendor_items", "vendor_accounts", "products"]))
+
+
+def unparsable_order_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose date text is present but unreadable."""
+    return integrity.unparsable_order_dates(scan_tables(spark, root, ["purchase_orders", "sales_orders"]))
+
+
+def future_dated_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders dated after AS_OF."""
+    return integrity.future_dated_orders(scan_tables(spark, root, ["purchase_orders", "sales_orders"]), AS_OF)
+
+
+def nonplain_numeric_text(spark: SparkSession, root: str) -> DataFrame:
+    """Cost and quantity texts that are not plain decimal numbers."""
+    return integrity.nonplain_numeric_text(scan_tables(spark, root, ["vendor_items", "inventory_lines"]))
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL, empty, blank and distinct counts of every declared column."""
+    return integrity.column_null_profile(spark, scan_tables(spark, root))
