@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from invlint.functions.parsing import age_millis, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
-from invlint.plans import boms, duplicates, integrity, remediation, snapshot
+from invlint.plans import boms, duplicates, integrity, remediation, reports, snapshot
 from invlint.plans.detectors import Options, run_detector
 from invlint.sources.store import read_stored, store_root, write_table
 from invlint.sources.tables import load_report, load_tables as scan_tables
@@ -359,3 +359,46 @@ def nonplain_numeric_text(spark: SparkSession, root: str) -> DataFrame:
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """NULL, empty, blank and distinct counts of every declared column."""
     return integrity.column_null_profile(spark, scan_tables(spark, root))
+
+
+# Cross-detector reports, estimates and samples.
+
+
+def product_net_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Net stock quantity per product id over all of its lines."""
+    return reports.product_net_stock(scan_tables(spark, root, ["inventory_lines", "locations"]))
+
+
+def products_negative_net_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Known products whose stock at known locations nets below zero."""
+    return reports.products_negative_net_stock(scan_tables(spark, root, ["inventory_lines", "products", "locations"]))
+
+
+def record_issue_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per flagged product, the detectors that flag it."""
+    return reports.record_issue_matrix(scan_tables(spark, root), OPTIONS)
+
+
+def entity_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity table, the share of records its detectors flag."""
+    return reports.entity_quality_scorecard(scan_tables(spark, root), OPTIONS)
+
+
+def approx_distinct_names(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct names of products, vendors and customers."""
+    return reports.approx_distinct_names(scan_tables(spark, root, ["products", "vendor_accounts", "customers"]))
+
+
+def approx_order_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile order age per order type and status."""
+    return reports.approx_order_age_quantiles(scan_tables(spark, root, ["purchase_orders", "sales_orders"]), AS_OF)
+
+
+def approx_hot_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least 1% of all order lines."""
+    return reports.approx_hot_products(scan_tables(spark, root, ["purchase_order_lines", "sales_order_lines"]))
+
+
+def review_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded sample of 20 findings per detector for review."""
+    return reports.review_sample(scan_tables(spark, root), k=20, seed=7, options=OPTIONS)
