@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from invlint.functions.parsing import age_millis, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
-from invlint.plans import boms, duplicates, integrity, remediation, reports, snapshot
+from invlint.plans import boms, duplicates, feed, integrity, remediation, reports, snapshot
 from invlint.plans.detectors import Options, run_detector
-from invlint.sources.store import read_stored, store_root, write_table
-from invlint.sources.tables import load_report, load_tables as scan_tables
+from invlint.sources.store import append_table, read_stored, store_root, write_table
+from invlint.sources.tables import load_report, load_tables as scan_tables, read_table
 
 AS_OF = "2026-07-01T00:00:00Z"
 OPTIONS = Options(as_of=AS_OF)
@@ -402,3 +402,54 @@ def approx_hot_products(spark: SparkSession, root: str) -> DataFrame:
 def review_sample(spark: SparkSession, root: str) -> DataFrame:
     """A seeded sample of 20 findings per detector for review."""
     return reports.review_sample(scan_tables(spark, root), k=20, seed=7, options=OPTIONS)
+
+
+# The change feed, merged in batch.
+
+
+def feed_store(spark: SparkSession, root: str) -> str:
+    """The store of the change-feed jobs, one per source folder."""
+    return store_root(spark, "feed-" + posixpath.basename(root.rstrip("/")))
+
+
+def change_feed_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed into products, inventory_lines and sales_orders; store them and the quarantine."""
+    tables = scan_tables(spark, root, list(feed.FEED_ENTITIES))
+    changes = read_table(spark, root, "record_changes")
+    store = feed_store(spark, root)
+    write_table(feed.quarantine(changes), store, "quarantine")
+    for entity, merged in feed.merge_feed(tables, changes).items():
+        write_table(merged, store, entity)
+    return read_stored(spark, store, "products")
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Feed changes that fail validation, one reason each; stored as the quarantine table."""
+    store = feed_store(spark, root)
+    write_table(feed.quarantine(read_table(spark, root, "record_changes")), store, "quarantine")
+    return read_stored(spark, store, "quarantine")
+
+
+def merged_issues_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each detector's finding count on the tables after the feed is merged."""
+    tables = dict(scan_tables(spark, root))
+    tables.update(feed.merge_feed(tables, read_table(spark, root, "record_changes")))
+    return feed.detector_counts(tables, OPTIONS)
+
+
+def sync_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows for every product cell the feed merge changes, appended to the audit log."""
+    products = scan_tables(spark, root, ["products"])["products"]
+    valid = feed.valid_changes(read_table(spark, root, "record_changes"))
+    deciding = feed.deciding_changes(valid, "products")
+    merged = feed.merge_entity(products, deciding, "products")
+    store = feed_store(spark, root)
+    write_table(merged, store, "products_synced")
+    rows = remediation.changelog(
+        products,
+        read_stored(spark, store, "products_synced"),
+        "product_id",
+        change_times=deciding.select("record_id", "changed_at"),
+    )
+    append_table(rows, store, remediation.CHANGELOG_TABLE)
+    return rows
