@@ -7,6 +7,7 @@ schemas and returns a DataFrame; jobs that store results write them under the st
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from invlint.functions.parsing import age_millis, lenient_real as read_real, par
 from invlint.operators.checks import union_all
 from invlint.plans import boms, duplicates, feed, integrity, remediation, reports, snapshot
 from invlint.plans.detectors import Options, run_detector
+from invlint.streaming import feed_stream
 from invlint.sources.store import append_table, read_stored, store_root, write_table
 from invlint.sources.tables import load_report, load_tables as scan_tables, read_table
 
@@ -453,3 +455,56 @@ def sync_changelog(spark: SparkSession, root: str) -> DataFrame:
     )
     append_table(rows, store, remediation.CHANGELOG_TABLE)
     return rows
+
+
+# The change feed read as a stream.
+
+
+def feed_source(root: str) -> str:
+    """The feed's stream source: its folder, or a glob naming exactly its one file."""
+    path = posixpath.join(root, "record_changes.parquet")
+    return posixpath.join(root, "[r]ecord_changes.parquet") if os.path.isfile(path) else path
+
+
+def stream_store(spark: SparkSession, root: str) -> str:
+    """The store (tables and checkpoints) of the stream jobs, one per source folder."""
+    return store_root(spark, "stream-" + posixpath.basename(root.rstrip("/")))
+
+
+def _distinct_feed(spark: SparkSession, root: str) -> str:
+    store = stream_store(spark, root)
+    feed_stream.dedup_feed(spark, feed_source(root), store)
+    return store
+
+
+def feed_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The feed with redelivered copies dropped, kept current by a restartable stream."""
+    return feed_stream.dedup_feed(spark, feed_source(root), stream_store(spark, root))
+
+
+def stream_negative_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for stock changes that set a negative quantity."""
+    store = _distinct_feed(spark, root)
+    return feed_stream.stock_alerts(spark, store, read_table(spark, root, "locations"), "negative")
+
+
+def stream_phantom_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for stock changes that put positive stock at an inactive location."""
+    store = _distinct_feed(spark, root)
+    return feed_stream.stock_alerts(spark, store, read_table(spark, root, "locations"), "phantom")
+
+
+def stream_change_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
+    """Feed changes per entity and event-time hour, accepting rows up to 72 hours late."""
+    return feed_stream.change_counts_windowed(spark, _distinct_feed(spark, root))
+
+
+def stream_late_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Feed changes that arrive after a newer change of the same record."""
+    return feed_stream.late_changes(spark, _distinct_feed(spark, root))
+
+
+def change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """inventory_lines kept current from the feed read as a restartable stream."""
+    store = _distinct_feed(spark, root)
+    return feed_stream.merge_stream(spark, store, read_table(spark, root, "inventory_lines"))
