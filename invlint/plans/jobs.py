@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from invlint.functions.parsing import age_millis, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
-from invlint.plans import boms, duplicates, feed, integrity, remediation, reports, snapshot
+from invlint.plans import boms, duplicates, feed, integrity, learning, remediation, reports, snapshot
 from invlint.plans.detectors import Options, run_detector
 from invlint.streaming import feed_stream
 from invlint.sources.store import append_table, read_stored, store_root, write_table
@@ -508,3 +508,16 @@ def change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """inventory_lines kept current from the feed read as a restartable stream."""
     store = _distinct_feed(spark, root)
     return feed_stream.merge_stream(spark, store, read_table(spark, root, "inventory_lines"))
+
+
+# Learned and scored reviews.
+
+
+def item_type_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted item type of every product, learned from the labelled products' names and units."""
+    return learning.item_type_imputation(scan_tables(spark, root, ["products"])["products"])
+
+
+def stock_quantity_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Stock lines whose quantity is far from the product's other lines, or negative."""
+    return reports.stock_quantity_outliers(scan_tables(spark, root, ["inventory_lines", "products", "locations"]))

@@ -214,3 +214,49 @@ def review_sample(t: Tables, k: int = 20, seed: int = 7, options: Options = DEFA
         )
         parts.append(keyed.orderBy("_key", "record_id", "_copy").limit(k).select("view_name", "record_id", "issue_description"))
     return union_all(parts)
+
+
+def stock_quantity_outliers(t: Tables, threshold: float = 3.5) -> DataFrame:
+    """Stock lines whose quantity is implausible for their product, scored for review.
+
+    Quantities are compared by order of magnitude (``log10 |q|``) over a product's stocked
+    lines (zero means no stock and says nothing about scale). Per product, the median and the
+    median absolute deviation (MAD) of those magnitudes come from ``percentile_approx``, a
+    mergeable sketch, so a product with a large share of the lines is summarised map-side.
+    A line's score is its robust z-score ``|x - median| / max(1.4826 * MAD, 0.25)``; the floor
+    keeps products whose lines all agree from flagging a line a few units off. Lines are
+    listed when the score exceeds ``threshold`` (for a tight product, about 7x the typical
+    quantity) or the quantity is negative; magnitudes need three stocked lines of the product.
+    Columns: inventory_line_id, product_id, location_id, location_name, quantity_on_hand,
+    quantity, product_lines, typical_quantity, score, reason ('negative' or 'far from typical').
+    """
+    lines = t["inventory_lines"].where(F.col("product_id").isNotNull()).select(
+        "inventory_line_id", "product_id", "location_id", "quantity_on_hand",
+        lenient_real("quantity_on_hand").alias("quantity"),
+    )
+    stocked = lines.where(F.col("quantity").isNotNull() & ~F.isnan("quantity") & (F.col("quantity") != 0)).withColumn(
+        "_x", F.log10(F.abs("quantity"))
+    )
+    medians = stocked.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("product_lines"), F.percentile_approx("_x", 0.5, 10_000).alias("_median")
+    ).where(F.col("product_lines") >= 3)
+    deviation = F.abs(F.col("_x") - F.col("_median"))
+    spread = stocked.join(medians, "product_id").groupBy("product_id").agg(
+        F.percentile_approx(deviation, 0.5, 10_000).alias("_mad")
+    )
+    scale = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(0.25))
+    scored = (
+        stocked.join(medians, "product_id", "left")
+        .join(spread, "product_id", "left")
+        .withColumn("score", deviation / scale)
+        .withColumn(
+            "reason",
+            F.when(F.col("quantity") < 0, F.lit("negative")).when(F.col("score") > threshold, F.lit("far from typical")),
+        )
+        .where(F.col("reason").isNotNull())
+    )
+    places = t["locations"].select("location_id", F.col("name").alias("location_name"))
+    return scored.join(places, "location_id", "left").select(
+        "inventory_line_id", "product_id", "location_id", "location_name", "quantity_on_hand", "quantity",
+        "product_lines", F.pow(F.lit(10.0), F.col("_median")).alias("typical_quantity"), "score", "reason",
+    )
