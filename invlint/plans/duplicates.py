@@ -146,8 +146,11 @@ def near_duplicate_names(t: Tables, num: int = NEAR_NUM, den: int = NEAR_DEN) ->
     Exact, not sampled: names are compared once per distinct normalized name, and candidate
     pairs come from prefix filtering. With grams ordered rarest first, two sets of Jaccard at
     least t must share a gram among the first ``|x| - ceil(t|x|) + 1`` grams of each, so the
-    candidate join misses no qualifying pair while the common grams stay out of it. Sizes are
-    also filtered (``t|x| <= |y| <= |x|/t``). Ties go to the smallest product id.
+    candidate join misses no qualifying pair while the common grams stay out of it. Pairs are
+    also filtered by size (``t|x| <= |y| <= |x|/t``) and by position: sharing their first
+    prefix gram at ranks i and j, two sets overlap in at most ``1 + min(|x|-i, |y|-j)`` grams,
+    which must reach ``ceil(t(|x|+|y|)/(1+t))``. Survivors are verified on 64-bit gram hashes.
+    Ties go to the smallest product id.
     """
     products = t["products"].where(F.col("name").isNotNull()).select(
         "product_id", normalize_name("name").alias("norm")
@@ -157,45 +160,52 @@ def near_duplicate_names(t: Tables, num: int = NEAR_NUM, den: int = NEAR_DEN) ->
         .agg(F.min("product_id").alias("min_pid"))
         .withColumn("grams", trigrams("norm"))
         .where(F.size("grams") > 0)
-        .withColumn("n", F.size("grams"))
+        .select(
+            F.xxhash64("norm").alias("id"),
+            "norm",
+            "min_pid",
+            F.size("grams").alias("n"),
+            F.array_sort(F.transform("grams", lambda g: F.xxhash64(g))).alias("hashes"),
+            "grams",
+        )
     )
-    exploded = names.select("norm", "n", F.explode("grams").alias("gram"))
+    exploded = names.select("id", "n", F.explode("grams").alias("gram"))
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     # prefix length |x| - ceil(t|x|) + 1 with t = num/den, in integers
     prefix_len = F.col("n") - F.floor((F.col("n") * num + den - 1) / den) + 1
     ranked = exploded.join(freq, "gram").withColumn(
-        "_rank",
-        F.row_number().over(
-            Window.partitionBy("norm").orderBy("freq", "gram")
-        ),
+        "pos", F.row_number().over(Window.partitionBy("id").orderBy("freq", "gram"))
     )
-    prefixes = ranked.where(F.col("_rank") <= prefix_len).select("norm", "n", "gram")
-    a = prefixes.select(F.col("norm").alias("a"), F.col("n").alias("na"), "gram")
-    b = prefixes.select(F.col("norm").alias("b"), F.col("n").alias("nb"), "gram")
+    prefixes = ranked.where(F.col("pos") <= prefix_len).select("id", "n", "gram", "pos")
+    a = prefixes.select(F.col("id").alias("a"), F.col("n").alias("na"), "gram", F.col("pos").alias("pa"))
+    b = prefixes.select(F.col("id").alias("b"), F.col("n").alias("nb"), "gram", F.col("pos").alias("pb"))
+    # least overlap for Jaccard t: ceil(t (|x| + |y|) / (1 + t)) = ceil(num (|x| + |y|) / (num + den))
+    needed = F.floor((F.lit(num) * (F.col("na") + F.col("nb")) + num + den - 1) / (num + den))
     candidates = (
         a.join(b, "gram")
         .where(
             (F.col("a") < F.col("b"))
             & (F.col("nb") * den >= F.col("na") * num)
             & (F.col("na") * den >= F.col("nb") * num)
+            & (F.lit(1) + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= needed)
         )
         .select("a", "b")
         .distinct()
     )
-    ga = names.select(F.col("norm").alias("a"), F.col("grams").alias("ga"), F.col("min_pid").alias("pa"))
-    gb = names.select(F.col("norm").alias("b"), F.col("grams").alias("gb"), F.col("min_pid").alias("pb"))
+    ga = names.select(F.col("id").alias("a"), F.col("norm").alias("norm_a"), F.col("hashes").alias("ha"), F.col("min_pid").alias("pa"))
+    gb = names.select(F.col("id").alias("b"), F.col("norm").alias("norm_b"), F.col("hashes").alias("hb"), F.col("min_pid").alias("pb"))
     scored = (
         candidates.join(ga, "a")
         .join(gb, "b")
-        .withColumn("inter", F.size(F.array_intersect("ga", "gb")))
-        .withColumn("uni", F.size(F.array_union("ga", "gb")))
+        .withColumn("inter", F.size(F.array_intersect("ha", "hb")))
+        .withColumn("uni", F.size(F.array_union("ha", "hb")))
         .where(F.col("inter") * den >= F.col("uni") * num)
         .withColumn("similarity", F.col("inter") / F.col("uni"))
     )
     both = union_all(
         [
-            scored.select(F.col("a").alias("norm"), F.col("pb").alias("other"), "similarity"),
-            scored.select(F.col("b").alias("norm"), F.col("pa").alias("other"), "similarity"),
+            scored.select(F.col("norm_a").alias("norm"), F.col("pb").alias("other"), "similarity"),
+            scored.select(F.col("norm_b").alias("norm"), F.col("pa").alias("other"), "similarity"),
         ]
     )
     best = both.groupBy("norm").agg(
