@@ -14,6 +14,7 @@ that found nothing still give a zero row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,17 +57,23 @@ def view_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def write_snapshots(
-    tables: Tables, store: str, options: Options = DEFAULT_OPTIONS
+    tables: Tables, store: str, options: Options = DEFAULT_OPTIONS, parallel_jobs: int = 4
 ) -> dict[str, str]:
-    """Replace each ``issues_<view>`` table with the detector's findings plus ``captured_at``."""
+    """Replace each ``issues_<view>`` table with the detector's findings plus ``captured_at``.
+
+    The fourteen writes are independent Spark jobs; up to ``parallel_jobs`` are submitted at
+    once from driver threads, so small detectors do not leave the cluster idle while a large
+    one runs. Returns only when every write has finished (the first failure is raised).
+    """
     stamp = capture_text(options.as_of)
-    paths = {}
-    for d in DETECTORS:
-        found = run_detector(d.name, tables, options, ordered=False)
-        paths[d.name] = write_table(
-            found.withColumn("captured_at", F.lit(stamp)), store, snapshot_table(d.name)
-        )
-    return paths
+
+    def write(name: str) -> str:
+        found = run_detector(name, tables, options, ordered=False)
+        return write_table(found.withColumn("captured_at", F.lit(stamp)), store, snapshot_table(name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = {d.name: pool.submit(write, d.name) for d in DETECTORS}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def read_snapshot(spark: SparkSession, store: str, view_name: str) -> DataFrame:
