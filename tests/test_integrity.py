@@ -20,6 +20,13 @@ WITH_SQL = [
     "unparsable_order_dates",
     "future_dated_orders",
     "nonplain_numeric_text",
+    "duplicate_name_groups",
+    "products_duplicate_skus",
+    "duplicate_party_codes",
+    "duplicate_vendor_links",
+    "duplicate_order_numbers",
+    "bom_self_references",
+    "boms_missing_parent",
 ]
 
 
