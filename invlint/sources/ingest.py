@@ -71,7 +71,8 @@ def ingest_csv(spark: SparkSession, exports: Mapping[str, str], store: str) -> D
     """Replace each stored table with its CSV export (header row, '"' quoting); one report row each.
 
     Columns are matched by header name, so column order may differ; extra columns are dropped.
-    A record with the wrong number of fields is rejected. Quoted values may span lines, which
+    A record with the wrong number of fields, or with an int column that is not an integer,
+    is rejected. Quoted values may span lines, which
     makes each file one read task, so large exports should arrive as many part files.
     Raises ``ExportError`` when the header lacks a declared column.
     """
@@ -97,8 +98,18 @@ def ingest_csv(spark: SparkSession, exports: Mapping[str, str], store: str) -> D
         # so too many or too few fields are always caught, and the later passes read columns.
         write_table(records, store, f"staged_{table}")
         staged = read_stored(spark, store, f"staged_{table}")
-        stats = staged.agg(F.count(F.lit(1)).alias("_read"), F.count("_corrupt").alias("_rejected")).first()
-        good = conform(staged.where(F.col("_corrupt").isNull()), columns, table)
-        bad = staged.where(F.col("_corrupt").isNotNull()).select(F.col("_corrupt").alias("record"))
+        # A record is also rejected when a non-string declared column holds unreadable text.
+        unreadable = F.lit(False)
+        for name, kind in columns:
+            if kind != "string":
+                unreadable = unreadable | (F.col(f"`{name}`").isNotNull() & F.col(f"`{name}`").try_cast(kind).isNull())
+        staged = staged.withColumn("_rejected", F.col("_corrupt").isNotNull() | unreadable)
+        stats = staged.agg(
+            F.count(F.lit(1)).alias("_read"), F.count(F.when(F.col("_rejected"), True)).alias("_rejected")
+        ).first()
+        good = conform(staged.where(~F.col("_rejected")), columns, table)
+        bad = staged.where(F.col("_rejected")).select(
+            F.coalesce(F.col("_corrupt"), F.to_json(F.struct(*[F.col(f"`{h}`") for h in header]))).alias("record")
+        )
         report.append(_store(store, table, good, bad, stats["_read"], stats["_rejected"]))
     return spark.createDataFrame(report, REPORT_SCHEMA)

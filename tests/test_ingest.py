@@ -70,8 +70,10 @@ def test_csv_round_trip_and_rejects(spark):
             out.write(",".join([_csv_field(flag), _csv_field(loc), _csv_field(name)]) + "\n")
         out.write('"1","l9"\n')  # too few fields: rejected
         out.write('"1","l10","x","y"\n')  # too many fields: rejected
+        out.write('"yes","l11","x"\n')  # flag that is not an integer: rejected
     report = ingest_csv(spark, {"locations": path}, store).collect()
-    assert [tuple(r) for r in report] == [("locations", 8, 6, 2)]
+    assert [tuple(r) for r in report] == [("locations", 9, 6, 3)]
+    assert read_stored(spark, store, "rejected_locations").count() == 3
     assert_same_rows(spark_rows(read_stored(spark, store, "locations")), LOCATIONS)
 
 
