@@ -521,3 +521,8 @@ def item_type_imputation(spark: SparkSession, root: str) -> DataFrame:
 def stock_quantity_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Stock lines whose quantity is far from the product's other lines, or negative."""
     return reports.stock_quantity_outliers(scan_tables(spark, root, ["inventory_lines", "products", "locations"]))
+
+
+def vendor_cost_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose vendors' costs differ by a factor of two or more."""
+    return reports.vendor_cost_spread(scan_tables(spark, root, ["vendor_items", "products"]))

@@ -260,3 +260,30 @@ def stock_quantity_outliers(t: Tables, threshold: float = 3.5) -> DataFrame:
         "inventory_line_id", "product_id", "location_id", "location_name", "quantity_on_hand", "quantity",
         "product_lines", F.pow(F.lit(10.0), F.col("_median")).alias("typical_quantity"), "score", "reason",
     )
+
+
+def vendor_cost_spread(t: Tables, factor: float = 2.0) -> DataFrame:
+    """Products whose positive vendor costs differ by at least ``factor`` between vendors.
+
+    Costs are read as the rule pack reads them (leading number of the text); only positive
+    costs of links with a non-NULL vendor count. One grouped aggregate per product, combined
+    map-side, then one join for the product name. Columns: product_id, name, vendor_count
+    (distinct vendors with a positive cost), min_cost, max_cost, spread_ratio (max / min).
+    """
+    costs = t["vendor_items"].where(F.col("product_id").isNotNull() & F.col("vendor_id").isNotNull()).select(
+        "product_id", "vendor_id", lenient_real("cost").alias("cost")
+    ).where(F.col("cost") > 0)
+    spread = (
+        costs.groupBy("product_id")
+        .agg(
+            F.count_distinct("vendor_id").alias("vendor_count"),
+            F.min("cost").alias("min_cost"),
+            F.max("cost").alias("max_cost"),
+        )
+        .where((F.col("vendor_count") >= 2) & (F.col("max_cost") >= F.col("min_cost") * F.lit(factor)))
+    )
+    names = t["products"].select("product_id", "name")
+    return spread.join(names, "product_id", "left").select(
+        "product_id", "name", "vendor_count", "min_cost", "max_cost",
+        (F.col("max_cost") / F.col("min_cost")).alias("spread_ratio"),
+    )

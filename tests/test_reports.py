@@ -15,7 +15,13 @@ from invlint.plans.detectors import DETECTOR_NAMES
 from invlint.plans.reference_sql import reference_sql
 from invlint.sources.tables import load_tables
 
-EXACT = ["product_net_stock", "products_negative_net_stock", "record_issue_matrix", "entity_quality_scorecard"]
+EXACT = [
+    "product_net_stock",
+    "products_negative_net_stock",
+    "record_issue_matrix",
+    "entity_quality_scorecard",
+    "vendor_cost_spread",
+]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
