@@ -126,3 +126,38 @@ def connected_components(spark: SparkSession, membership: DataFrame) -> DataFram
         labels = nxt.drop("_changed")
         if not changed:
             return labels
+
+
+def dag_sums(spark: SparkSession, edges: DataFrame, leaves: DataFrame, measures: list[str]) -> DataFrame:
+    """Sum leaf measures up a DAG: each parent gets the sum of its children's values.
+
+    ``edges`` (src, dst) must reach no cycle from any ``src``; each distinct edge counts once.
+    ``leaves`` has ``node`` and the ``measures`` columns for nodes that are no ``src``; a leaf
+    without a row counts as NULL measures. A parent's value is the sum over its children, so
+    a leaf reached along k paths counts k times (two sub-assemblies that both hold a part
+    need two of it). Each round settles the parents whose children are all settled, so the
+    loop runs as many rounds as the longest path; a round is one join and one grouped
+    aggregate over the edges of unsettled parents. Returns (node, measures...) for every
+    parent.
+    """
+    edges = cut_lineage(spark, edges.select("src", "dst").distinct())
+    pending = cut_lineage(spark, edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("_deg")))
+    leaf_nodes = edges.select(F.col("dst").alias("node")).distinct().join(pending, "node", "left_anti")
+    settled = cut_lineage(
+        spark, leaf_nodes.join(leaves.select("node", *measures), "node", "left").withColumn("_leaf", F.lit(True))
+    )
+    while not pending.isEmpty():
+        ready = (
+            edges.join(pending.select(F.col("node").alias("src"), "_deg"), "src")
+            .join(settled.select(F.col("node").alias("dst"), *measures), "dst")
+            .groupBy(F.col("src").alias("node"), "_deg")
+            .agg(F.count(F.lit(1)).alias("_done"), *[F.sum(m).alias(m) for m in measures])
+            .where(F.col("_done") == F.col("_deg"))
+            .select("node", *measures, F.lit(False).alias("_leaf"))
+        )
+        ready = cut_lineage(spark, ready)
+        if ready.isEmpty():
+            raise ValueError("dag_sums: the edges reach a cycle")
+        settled = cut_lineage(spark, settled.unionByName(ready))
+        pending = cut_lineage(spark, pending.join(ready.select("node"), "node", "left_anti"))
+    return settled.where(~F.col("_leaf")).select("node", *measures)

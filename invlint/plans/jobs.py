@@ -219,6 +219,11 @@ def component_where_used(spark: SparkSession, root: str) -> DataFrame:
     return boms.component_where_used(spark, scan_tables(spark, root, ["item_boms", "products"]))
 
 
+def bom_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Each BOM parent's cost from its parts through every level, against its own vendor cost."""
+    return boms.bom_cost_rollup(spark, scan_tables(spark, root, ["item_boms", "products", "vendor_items"]))
+
+
 def bom_self_references(spark: SparkSession, root: str) -> DataFrame:
     """BOM rows whose component is their own parent."""
     return boms.bom_self_references(scan_tables(spark, root, ["item_boms", "products"]))
@@ -526,3 +531,11 @@ def stock_quantity_outliers(spark: SparkSession, root: str) -> DataFrame:
 def vendor_cost_spread(spark: SparkSession, root: str) -> DataFrame:
     """Products whose vendors' costs differ by a factor of two or more."""
     return reports.vendor_cost_spread(scan_tables(spark, root, ["vendor_items", "products"]))
+
+
+def open_orders_for_inactive_products(spark: SparkSession, root: str) -> DataFrame:
+    """Open order lines per missing or inactive product, with order dates, largest first."""
+    tables = scan_tables(
+        spark, root, ["products", "purchase_orders", "purchase_order_lines", "sales_orders", "sales_order_lines"]
+    )
+    return reports.open_orders_for_inactive_products(tables, OPTIONS)

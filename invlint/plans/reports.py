@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from invlint.functions.parsing import age_millis, lenient_real, parse_instant, MS_PER_DAY
+from invlint.functions.parsing import age_millis, lenient_real, parse_instant, whole_days, MS_PER_DAY
 from invlint.operators.checks import union_all
 from invlint.plans.detectors import DEFAULT_OPTIONS, DETECTORS, Options, Tables, finding_record_id, run_detector
 
@@ -287,3 +287,80 @@ def vendor_cost_spread(t: Tables, factor: float = 2.0) -> DataFrame:
         "product_id", "name", "vendor_count", "min_cost", "max_cost",
         (F.col("max_cost") / F.col("min_cost")).alias("spread_ratio"),
     )
+
+
+def _open_lines_per_product(
+    lines: DataFrame, header_ref: str, headers: DataFrame, header_id: str, order_type: str, o: Options
+) -> DataFrame:
+    # Lines are counted per (order, product) before meeting the headers, so an order or a
+    # product holding a third of all lines is combined map-side.
+    per_order = lines.groupBy(header_ref, "product_id").agg(F.count(F.lit(1)).alias("line_count"))
+    open_headers = headers.where(F.col("status").isin(*o.open_statuses)).select(
+        F.col(header_id).alias(header_ref), "order_date", parse_instant("order_date").alias("_at")
+    )
+    return per_order.join(open_headers, header_ref).select(
+        "product_id", F.col(header_ref).alias("order_id"), "line_count", "order_date", "_at",
+        F.lit(order_type).alias("order_type"),
+    )
+
+
+def open_orders_for_inactive_products(t: Tables, o: Options = DEFAULT_OPTIONS) -> DataFrame:
+    """Open order lines per missing or inactive product, largest first, for buyers to act on.
+
+    Counts the lines of Draft, Issued and Partial purchase and sales orders by product, for
+    products that are missing (NULL or unknown id) or inactive, the same lines
+    ``orders_orphaned_lines`` reports one by one. Dates are read as instants; the oldest and
+    newest are given as written, with the oldest's age in whole days at ``as_of``. Orders
+    with no readable date count but have no date. Columns: product_id, product_name,
+    issue_description, open_line_count, purchase_line_count, sales_line_count,
+    open_order_count, oldest_order_date, newest_order_date, oldest_age_days; sorted by
+    open_line_count descending, then product_id.
+    """
+    per_order = union_all([
+        _open_lines_per_product(
+            t["purchase_order_lines"], "purchase_order_id", t["purchase_orders"], "purchase_order_id", "PO", o
+        ),
+        _open_lines_per_product(
+            t["sales_order_lines"], "sales_order_id", t["sales_orders"], "sales_order_id", "SO", o
+        ),
+    ])
+    dated = F.when(F.col("_at").isNotNull(), F.struct(F.col("_at"), F.col("order_date")))
+    # A header id written twice joins its lines twice (each row is an order as written), but
+    # it is one order: orders are settled per (product, order) before counting them.
+    per_distinct_order = per_order.groupBy("product_id", "order_type", "order_id").agg(
+        F.sum("line_count").alias("line_count"),
+        F.min(dated).alias("_oldest"),
+        F.max(dated).alias("_newest"),
+    )
+    per_product = per_distinct_order.groupBy("product_id").agg(
+        F.sum("line_count").alias("open_line_count"),
+        F.sum(F.when(F.col("order_type") == "PO", F.col("line_count")).otherwise(0)).alias("purchase_line_count"),
+        F.sum(F.when(F.col("order_type") == "SO", F.col("line_count")).otherwise(0)).alias("sales_line_count"),
+        F.count(F.lit(1)).alias("open_order_count"),
+        F.min("_oldest").alias("_oldest"),
+        F.max("_newest").alias("_newest"),
+    )
+    products = t["products"].select(
+        "product_id", F.col("name").alias("product_name"), "is_active", F.lit(True).alias("_found")
+    )
+    reason = F.when(F.col("_found").isNull(), F.lit("Product deleted")).when(
+        F.col("is_active") == 0, F.lit("Product inactive")
+    )
+    return (
+        per_product.join(products, "product_id", "left")
+        .withColumn("issue_description", reason)
+        .where(F.col("issue_description").isNotNull())
+        .select(
+            "product_id",
+            "product_name",
+            "issue_description",
+            "open_line_count",
+            "purchase_line_count",
+            "sales_line_count",
+            "open_order_count",
+            F.col("_oldest.order_date").alias("oldest_order_date"),
+            F.col("_newest.order_date").alias("newest_order_date"),
+            whole_days(age_millis(F.col("_oldest._at"), o.as_of)).alias("oldest_age_days"),
+        )
+        .orderBy(F.col("open_line_count").desc(), F.col("product_id").asc_nulls_last())
+    )

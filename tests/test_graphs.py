@@ -194,3 +194,87 @@ def test_normalized_duplicates_cover_exact_ones(spark):
     size = p.groupby("norm").product_id.transform("count")
     want = [(i, n, m, int(s)) for i, n, m, s in zip(p.product_id, p.name, p.norm, size) if s > 1]
     assert_same_rows(spark_rows(found.select("record_id", "name", "normalized_name", "group_size")), want)
+
+
+def _lenient(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.match(r"\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)", text)
+    return float(m.group(1)) if m else 0.0
+
+
+def _brute_rollup(edges: dict[str, set[str]], products: pd.DataFrame, links: pd.DataFrame):
+    costs: dict[str, float] = {}
+    for pid, text in zip(links.product_id, links.cost):
+        v = _lenient(text)
+        if pid is not None and v is not None:
+            costs[pid] = max(costs.get(pid, v), v)
+    reach = {r: _bfs(edges, r) for r in edges}
+    looping = {r for r in edges if any(n in reach.get(n, {}) for n in reach[r])}
+    memo: dict[str, tuple[float, int]] = {}
+
+    def parts(node):
+        if node not in edges:
+            c = costs.get(node)
+            return (c, 0) if c is not None and c > 0 else (0.0, 1)
+        if node not in memo:
+            sub = [parts(c) for c in edges[node]]
+            memo[node] = (sum(s[0] for s in sub), sum(s[1] for s in sub))
+        return memo[node]
+
+    info = {
+        pid: (n, None if pd.isna(a) else int(a))
+        for pid, n, a in zip(products.product_id, products.name, products.is_active)
+    }
+    out = []
+    for r in edges:
+        name, active = info.get(r, (None, None))
+        own = costs.get(r)
+        if r in looping:
+            cost, missing, below = None, None, False
+        else:
+            cost, missing = parts(r)
+            below = own is not None and own > 0 and missing == 0 and own < cost
+        out.append((r, name, active, len(edges[r]), cost, missing, own, r in looping, below))
+    return out
+
+
+def test_cost_rollup_matches_recursive_sum(spark, bom_case):
+    root, tables, closure, edges = bom_case
+    tables = dict(tables, vendor_items=load_tables(spark, root, ["vendor_items"])["vendor_items"])
+    want = _brute_rollup(
+        edges, pd.read_parquet(f"{root}/products.parquet"), pd.read_parquet(f"{root}/vendor_items.parquet")
+    )
+    got = spark_rows(boms.bom_cost_rollup(spark, tables, closure))
+    assert_same_rows(got, [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in want])
+
+
+def test_cost_rollup_on_built_rows(spark):
+    tables = empty_tables(spark)
+    # kit holds a and b, which both hold the bolt; c loops back to itself through d.
+    boms_rows = [
+        ("e1", "kit", "a", "ea"), ("e2", "kit", "b", "ea"), ("e3", "a", "bolt", "ea"),
+        ("e4", "b", "bolt", "ea"), ("e5", "b", "nut", "ea"), ("e6", "b", "nut", "ea"),
+        ("e7", "c", "d", "ea"), ("e8", "d", "c", "ea"), ("e9", "a", "ghost", "ea"),
+        ("e10", "cheap", "bolt", "ea"), ("e11", None, "bolt", "ea"),
+    ]
+    products = [
+        (pid, pid.title(), None, None, 1, None, None) for pid in ["kit", "a", "b", "bolt", "nut", "c", "d", "cheap"]
+    ]
+    links = [
+        ("v1", "x", "bolt", "2.5"), ("v2", "y", "bolt", "4 USD"), ("v3", "x", "nut", "0"),
+        ("v4", "x", "kit", "5"), ("v5", "x", "cheap", "3"), ("v6", "x", "ghost", None),
+    ]
+    tables["item_boms"] = spark.createDataFrame(boms_rows, ddl(ENTITY_COLUMNS["item_boms"]))
+    tables["products"] = spark.createDataFrame(products, ddl(ENTITY_COLUMNS["products"]))
+    tables["vendor_items"] = spark.createDataFrame(links, ddl(ENTITY_COLUMNS["vendor_items"]))
+    got = {r["product_id"]: r for r in boms.bom_cost_rollup(spark, tables).collect()}
+    assert set(got) == {"kit", "a", "b", "c", "d", "cheap"}
+    assert (got["a"]["parts_cost"], got["a"]["uncosted_parts"]) == (4.0, 1)
+    assert (got["b"]["parts_cost"], got["b"]["uncosted_parts"], got["b"]["component_count"]) == (4.0, 1, 2)
+    assert (got["kit"]["parts_cost"], got["kit"]["uncosted_parts"]) == (8.0, 2)
+    assert not got["kit"]["priced_below_parts"]
+    assert got["cheap"]["priced_below_parts"] and got["cheap"]["own_cost"] == 3.0
+    assert got["c"]["has_cycle"] and got["c"]["parts_cost"] is None and got["d"]["has_cycle"]

@@ -21,6 +21,7 @@ EXACT = [
     "record_issue_matrix",
     "entity_quality_scorecard",
     "vendor_cost_spread",
+    "open_orders_for_inactive_products",
 ]
 
 
