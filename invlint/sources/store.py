@@ -1,30 +1,35 @@
 """Where jobs keep the tables they write: snapshots, summaries, corrected tables, audit logs.
 
 Stored tables are Parquet folders under one store root. The root must be storage every executor
-and the Spark driver share: ``invlint.store.dir`` when set, else the folder the cluster names in
-``spark.checkpoint.dir``, else the session's warehouse folder ``spark.sql.warehouse.dir``.
+and the Spark driver share, and the same folder in every application: ``invlint.store.dir`` when
+set, else the folder the cluster names in ``spark.checkpoint.dir``, else the session's warehouse
+folder. A warehouse on the machine's own disk is accepted only when Spark runs on that machine.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder as set on the session, or None."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """A folder every executor shares: the store setting, the checkpoint folder or the warehouse."""
-    return (
-        spark.conf.get("invlint.store.dir", None)
-        or checkpoint_dir(spark)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The configured folder that every executor shares and that outlives the application.
+
+    Raises ValueError on a cluster whose only candidate is a folder on the driver's own disk.
+    """
+    chosen = spark.conf.get("invlint.store.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if chosen:
+        return chosen
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlparse(warehouse).scheme in ("", "file") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            "Set spark.checkpoint.dir or invlint.store.dir to storage that all executors share; "
+            f"the warehouse folder {warehouse} is on the driver's own disk."
+        )
+    return warehouse
 
 
 def store_root(spark: SparkSession, name: str) -> str:
@@ -56,15 +61,23 @@ def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(store, table))
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new folder name in shared storage, removed when this application ends."""
+    folder = posixpath.join(shared_dir(spark), "invlint", "steps", uuid.uuid4().hex)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    storage.mkdirs(path)
+    storage.deleteOnExit(path)
+    return posixpath.join(folder, "data")
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in shared storage and return a frame that reads it back.
+    """Write ``df`` to shared storage and return a frame that reads it back.
 
-    A reliable checkpoint when the session names a checkpoint folder, else a Parquet table
-    written under the shared store. Iterative jobs use it so their plans stay short and a
-    lost executor costs one step, not the whole lineage.
+    Multi-step jobs use it so that their plans stay short, later steps know the true size of
+    what they join, and a lost executor costs one step, not the whole lineage. The files are
+    removed when the application ends.
     """
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    path = posixpath.join(shared_dir(spark), "invlint", "steps", uuid.uuid4().hex)
+    path = scratch_path(spark)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
