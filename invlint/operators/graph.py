@@ -128,6 +128,41 @@ def connected_components(spark: SparkSession, membership: DataFrame) -> DataFram
             return labels
 
 
+def link_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """Connected components of a graph given by its ``links`` (a, b): returns (node, label).
+
+    The label is the smallest node of the component. Each round merges every node into its
+    smallest neighbour and keeps only links between what is left, so nodes whose order is
+    arbitrary, such as hashes or GUIDs, need about log(nodes) rounds. Joins are between stored
+    tables, which adaptive execution can split at a hot node.
+    """
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    links = cut_lineage(spark, links.where("a <> b").select(low.alias("a"), high.alias("b")).distinct())
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = cut_lineage(spark, nodes.withColumn("label", F.col("node")))
+    while not links.isEmpty():
+        ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        merged = ends.groupBy(F.col("e.a").alias("node")).agg(F.min("e.b").alias("near"))
+        merged = cut_lineage(spark, merged.select("node", F.least("node", "near").alias("into")))
+        of_a = merged.select(F.col("node").alias("a"), F.col("into").alias("at_a"))
+        of_b = merged.select(F.col("node").alias("b"), F.col("into").alias("at_b"))
+        links = cut_lineage(
+            spark,
+            links.join(of_a, "a")
+            .join(of_b, "b")
+            .where("at_a <> at_b")
+            .select(F.least("at_a", "at_b").alias("a"), F.greatest("at_a", "at_b").alias("b"))
+            .distinct(),
+        )
+        labels = cut_lineage(
+            spark,
+            labels.join(merged.withColumnRenamed("node", "label"), "label", "left").select(
+                "node", F.coalesce("into", "label").alias("label")
+            ),
+        )
+    return labels
+
+
 def dag_sums(spark: SparkSession, edges: DataFrame, leaves: DataFrame, measures: list[str]) -> DataFrame:
     """Sum leaf measures up a DAG: each parent gets the sum of its children's values.
 
