@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from invlint.llm import decontamination, mixing, repetition, sharding
+from invlint.llm import decontamination, jaccard, mixing, repetition, sharding, token_counts, token_files
+from invlint.sources.store import cut_lineage, scratch_path
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +54,35 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("hits.n_hit") > 0).alias("contaminated"),
     )
+
+
+def token_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of every document and whether it exceeds a context of 4,096 tokens."""
+    text = F.coalesce("text", F.lit(""))
+    tokens = token_counts.count_tokens(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counted = table(spark, root, "documents").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def token_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token record files, read them back, and say where each one lies."""
+    folder = scratch_path(spark).rpartition("/")[0]
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_tokens(spark, table(spark, root, "documents"), folder, model)
+    read = token_files.read_tokens(files).select(
+        "path", "id", "nth", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    earlier = Window.partitionBy("path").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
+    placed = read.withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
+    return placed.join(files.select("path", "start"), "path").select(
+        F.col("id").alias("doc_id"), (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
+    )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document under a similarity of 0.9 on three-word shingles."""
+    found = cut_lineage(spark, jaccard.similar_groups(spark, table(spark, root, "documents"), n=3, percent=90))
+    names = cut_lineage(spark, found.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id")))
+    return found.join(names, "group", "left").select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+    )
