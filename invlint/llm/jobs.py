@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from invlint.llm import decontamination, jaccard, mixing, repetition, sharding, token_counts, token_files
+from invlint.llm import decontamination, jaccard, main_text, mixing, quality, repetition, sharding, token_counts, token_files
 from invlint.sources.store import cut_lineage, scratch_path
 
 
@@ -86,3 +86,22 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return found.join(names, "group", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labels."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0
+    sample = quality.labelled_sample(docs, labels.where(~held_out)).collect()
+    model = quality.fit_neighbours([row.text for row in sample], [row.good for row in sample])
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page; tags are scored on 2,000 pages that label their article."""
+    pages = table(spark, root, "pages")
+    labelled = pages.where(F.col("html").contains("<article")).orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(2000)
+    scores = main_text.tag_scores(row.html for row in labelled.toLocalIterator())
+    found = pages.select("page_id", "url", main_text.extract_main_text(F.col("html"), scores).alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
