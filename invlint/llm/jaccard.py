@@ -314,18 +314,18 @@ def _linked(spark: SparkSession, pairs: DataFrame, docs: DataFrame, n: int, perc
 def similar_groups(
     spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The group of every document: (id, size, key, group).
+    """The group of every document: (id, place, size, key, group).
 
     Documents are linked when the Jaccard similarity of their sets of ``n``-word shingles is at
     least ``percent`` / 100; a group is what can be reached by links. ``size`` is the number of
-    distinct shingles, ``key`` a 64-bit hash of the set and ``group`` the smallest key in the
+    distinct shingles, ``place`` a hash of the text, ``key`` a 64-bit hash of the set and ``group`` the smallest key in the
     group. Texts without words, NULL included, have key NULL and group NULL. Repeated rows stay.
 
     Equal sets are one node from the start. Where sets share a signature, all are compared with
     one of them, and then only those that are still in different groups with each other.
     """
     docs = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    measured = cut_lineage(spark, docs.select("id", set_signatures(F.col("text"), n, percent).alias("s")).select("id", "s.*"))
+    measured = cut_lineage(spark, docs.select("id", F.xxhash64("text").alias("place"), set_signatures(F.col("text"), n, percent).alias("s")).select("id", "place", "s.*"))
     measured = measured.withColumn("key", F.when(F.col("size") > 0, F.col("key")))
     signed = measured.select("key", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("top"))
@@ -350,4 +350,26 @@ def similar_groups(
     rest = placed.join(split.where("low < high").select("signature"), "signature").where("key <> hub").join(nodes, "key")
     links = links.union(_linked(spark, _pairs_within(rest, percent), docs, n, percent))
     labels = link_components(spark, links).select(F.col("node").alias("key"), F.col("label").alias("group"))
-    return measured.join(labels, "key", "left").select("id", "size", "key", F.coalesce("group", "key").alias("group"))
+    return measured.join(labels, "key", "left").select("id", "place", "size", "key", F.coalesce("group", "key").alias("group"))
+
+
+def keep_one(
+    spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one row of every group of similar documents, its columns unchanged.
+
+    The row with the smallest id stays, NULL first; of rows with the same id and text any one.
+    Texts without words are in no group and stay.
+    """
+    found = cut_lineage(spark, similar_groups(spark, docs, n, percent, id_col, text_col).where("group is not null"))
+    first = cut_lineage(spark, found.groupBy("group").agg(F.min(F.struct("id", "place")).alias("first")))
+    judged = found.join(first, "group").select("id", "place", (F.col("first") == F.struct("id", "place")).alias("stays"))
+    rows = judged.groupBy("id", "place").agg(F.max("stays").alias("stays"), F.count(F.lit(1)).alias("n"))
+    rows = cut_lineage(spark, rows.where("n > 1 or not stays"))
+    listed = lambda some: some.select(F.col("id").alias("_id"), F.col("place").alias("_place"))
+    same = docs[id_col].eqNullSafe(F.col("_id")) & F.xxhash64(docs[text_col]).eqNullSafe(F.col("_place"))
+    kept = docs.join(listed(rows), same, "left_anti")
+    repeated = rows.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(listed(repeated), same, "left_semi").dropDuplicates([id_col, text_col]))

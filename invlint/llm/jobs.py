@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from invlint.llm import decontamination, jaccard, main_text, mixing, quality, repetition, sharding, token_counts, token_files
+from invlint.llm import decontamination, jaccard, main_text, mixing, quality, repeats, repetition, sharding, token_counts, token_files
 from invlint.sources.store import cut_lineage, scratch_path
 
 
@@ -64,21 +64,30 @@ def token_limits(spark: SparkSession, root: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 
-def token_records(spark: SparkSession, root: str) -> DataFrame:
-    """Write all documents as token record files, read them back, and say where each one lies."""
-    folder = scratch_path(spark).rpartition("/")[0]
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    files = token_files.write_tokens(spark, table(spark, root, "documents"), folder, model)
+def written_tokens(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_path: str) -> DataFrame:
+    """Write ``docs`` as token record files, read them back, and say where each document lies.
+
+    Returns (path, doc_id, start, n_tokens, ids_crc32), ``start`` counting tokens over all files.
+    """
+    files = token_files.write_tokens(spark, docs, folder, tokenizer_path)
     read = token_files.read_tokens(files).select(
         "path", "id", "nth", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
     earlier = Window.partitionBy("path").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
     placed = read.withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
+    start = (F.col("start") + F.col("before")).alias("start")
     return placed.join(files.select("path", "start"), "path").select(
-        F.col("id").alias("doc_id"), (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
+        "path", F.col("id").alias("doc_id"), start, "n_tokens", "ids_crc32"
     )
 
 
+def token_records(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in token record files of all documents, as read back from them."""
+    folder = scratch_path(spark).rpartition("/")[0]
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return written_tokens(spark, table(spark, root, "documents"), folder, model).drop("path")
+
+
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of every document under a similarity of 0.9 on three-word shingles."""
     found = cut_lineage(spark, jaccard.similar_groups(spark, table(spark, root, "documents"), n=3, percent=90))
@@ -105,3 +114,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     scores = main_text.tag_scores(row.html for row in labelled.toLocalIterator())
     found = pages.select("page_id", "url", main_text.extract_main_text(F.col("html"), scores).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that started earlier in the corpus."""
+    cut = repeats.cut_repeats(spark, table(spark, root, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

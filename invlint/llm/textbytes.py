@@ -36,11 +36,8 @@ CONTINUATION = (np.arange(256) & 0xC0) == 0x80
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole texts: (first row, end row, bytes, offsets).
-
-    ``offsets`` has one entry more than there are rows and starts at 0. A null reads as ''.
-    """
+def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string column and its offsets, from 0. A null reads as ''."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
@@ -50,6 +47,15 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     offsets = offsets[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of whole texts: (first row, end row, bytes, offsets).
+
+    ``offsets`` has one entry more than there are rows and starts at 0. A null reads as ''.
+    """
+    data, offsets = whole(texts)
     first = 0
     while first < len(texts):
         end = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1

@@ -92,6 +92,7 @@ def _writer(folder: str, model: str, end_id: int, file_bytes: int):
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = pyarrow.fs.FileSystem.from_uri(folder)
+        storage.create_dir(base)
         encoder = _encoder(model)
         out = None
 
@@ -139,7 +140,7 @@ def write_tokens(
     Files hold documents in ascending order of their integer id, NULL first, repeated ids by a
     hash of the text. Returns one row for each file with the number of its first token. Only
     files in that list count: a task that is run again writes new ones. NULL reads as ''.
-    ``folder`` must exist in storage that every task reaches.
+    ``folder`` must lie in storage that every task reaches.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = file.read()
