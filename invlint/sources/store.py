@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +73,18 @@ def scratch_path(spark: SparkSession) -> str:
     return posixpath.join(folder, "data")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a job's shuffle files when the job ends, not when their frame is collected."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write ``df`` to shared storage and return a frame that reads it back.
 
@@ -79,5 +93,7 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     removed when the application ends.
     """
     path = scratch_path(spark)
-    df.write.parquet(path)
+    with shuffles_freed(spark):
+        # A frame made before the setting keeps its shuffles, so this one is made anew.
+        df.select("*").write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
