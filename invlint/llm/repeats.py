@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invlint.llm import textbytes as tb
-from invlint.sources.store import cut_lineage
+from invlint.sources.store import cut_lineage, shuffles_freed
 
 #: Perfect difference covers: every difference modulo the first number occurs among the others.
 _COVERS = {7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18), 57: (0, 1, 3, 13, 32, 36, 43, 52)}
@@ -83,12 +83,23 @@ def _deal(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return found, starts
 
 
+def _squeeze(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, first bytes first, so that compression finds the zeros."""
+    steps = np.diff(keys, prepend=keys.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(keys), -1).T.tobytes()
+
+
+def _expand(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel(), dtype=kind)
+
+
 def _sorted_flags(kind: str):
     """For one bucket: which keys of each block occur elsewhere, or in an earlier block."""
 
     def flag(rows: pa.Table) -> pa.Table:
         blocks = rows["block"].to_numpy()
-        blobs = [np.frombuffer(blob, np.uint32 if kind == "any" else np.uint64) for blob in rows["keys"].to_pylist()]
+        blobs = [_expand(blob, np.uint32 if kind == "any" else np.uint64) for blob in rows["keys"].to_pylist()]
         order = np.argsort(blocks)
         keys = np.concatenate([blobs[k] for k in order])
         by_key = np.argsort(keys, kind="stable")
@@ -128,7 +139,9 @@ def _rows_of(batch: pa.RecordBatch, length: int) -> Iterator[tuple[dict, _Block]
 def _emit(block: int, keys: np.ndarray, buckets: int, first_bucket: int, kind: type) -> pa.RecordBatch:
     found, starts = _deal(keys, buckets)
     full = np.flatnonzero(np.diff(starts))
-    blobs = [found[starts[k] : starts[k + 1]].astype(kind).tobytes() for k in full]
+    if kind is np.uint32:  # the bits that tell keys of one bucket apart, still in order
+        found = found * np.uint64(buckets) >> np.uint64(32)
+    blobs = [_squeeze(found[starts[k] : starts[k + 1]].astype(kind)) for k in full]
     columns = [pa.array(np.full(len(full), block)), pa.array((full + first_bucket).astype(np.int32)), pa.array(blobs, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["block", "bucket", "keys"])
 
@@ -244,7 +257,8 @@ def cut_repeats(
     # Stored by block, so that joins with small tables of flags leave the texts where they are.
     name = "text_blocks_" + uuid.uuid4().hex
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed.write.bucketBy(parts, "block").option("maxRecordsPerFile", 64).format("parquet").saveAsTable(name)
+    with shuffles_freed(spark):
+        packed.select("*").write.bucketBy(parts, "block").option("maxRecordsPerFile", 64).format("parquet").saveAsTable(name)
     try:
         blocks = spark.table(name)
         size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
