@@ -2,8 +2,9 @@
 
 A record is framed so that a reader finds its end and notices damage: its length in 8 bytes, a
 masked checksum of the length, the content, and a masked checksum of the content. The content is
-the document's id (a flag and 8 bytes) and its token ids, 4 bytes each, all little-endian. Beside
-each file lies an index with the offset of every record, so records can be read in any order.
+a flag for a known document id, the bytes of each token id (2 or 4), the document id in 8 bytes and
+the token ids, all little-endian. Beside each file lies an index with the offset of every record,
+so records can be read in any order.
 """
 
 from __future__ import annotations
@@ -27,9 +28,8 @@ from invlint.sources.store import cut_lineage
 _PARTS = "path string, first_id bigint, first_text bigint, documents bigint, tokens bigint"
 #: Where a space follows and precedes a visible character a new word begins, whatever came before.
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
-_GAP = re.compile(r"\s\s|\A\s|\s\Z")
 #: Words whose ids are remembered in a task.
-_MEMORY = 500_000
+_MEMORY = 1_000_000
 
 
 def masked(data: bytes) -> int:
@@ -60,25 +60,44 @@ class WordEncoder:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.tab = self._ids(["\t"])[0]
         self.known: dict[str, bytes] = {}
+        self.unsplit: set[str] = set()
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space. Joined by tabs they are encoded faster."""
+        self.unsplit.update(w for w in words if not w or w[0].isspace() or w[-1].isspace())
+        plain = [w for w in words if "\t" not in w]
+        groups = [plain[k : k + 200] for k in range(0, len(plain), 200)]
+        for group, ids in zip(groups, self._ids([" " + "\t ".join(group) for group in groups])):
+            ends = np.flatnonzero(ids == self.tab[0]).tolist()
+            if len(ends) != len(group) - 1:
+                found = [i.tobytes() for i in self._ids([" " + w for w in group])]
+            else:
+                data, size = ids.tobytes(), ids.itemsize
+                found = [data[a * size : b * size] for a, b in zip([0, *[e + 1 for e in ends]], [*ends, len(ids)])]
+            self.known.update(zip(group, found))
+        other = [w for w in words if "\t" in w]
+        self.known.update(zip(other, [i.tobytes() for i in self._ids([" " + w for w in other])]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The token ids of each text as little-endian 32-bit integers."""
-        split = []
-        for text in texts:
-            if not text:
-                split.append([])
-            elif _GAP.search(text):
-                split.append(_BOUNDARY.split(text))
-            else:
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + word for word in rest]])
+        """The token ids of each text as little-endian integers of ``kind``."""
+        split = [text.split(" ") if text else [] for text in texts]
         if len(self.known) > _MEMORY:
             self.known.clear()
-        new = list({word for words in split for word in words}.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn(list(set().union(*(words[1:] for words in split)).difference(self.known)))
+        begun = self._ids([words[0] if words else "" for words in split])
+        out = []
+        for text, words, first in zip(texts, split, begun):
+            if words and (not words[0] or words[0][-1].isspace() or not self.unsplit.isdisjoint(words)):
+                out.append(b"".join(i.tobytes() for i in self._ids(_BOUNDARY.split(text))))
+            else:
+                out.append(first.tobytes() + b"".join(map(self.known.__getitem__, words[1:])))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -88,12 +107,11 @@ def _encoder(model: str) -> WordEncoder:
 
 def _writer(folder: str, model: str, end_id: int, file_bytes: int):
     """Writes the rows of a task to files; returns a row for each finished file."""
-    end = struct.pack("<I", end_id)
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = pyarrow.fs.FileSystem.from_uri(folder)
         storage.create_dir(base)
         encoder = _encoder(model)
+        end = np.array([end_id], encoder.kind).tobytes()
         out = None
 
         def close() -> pa.RecordBatch:
@@ -111,11 +129,11 @@ def _writer(folder: str, model: str, end_id: int, file_bytes: int):
                     if out is None:
                         path = f"{base}/{uuid.uuid4().hex}.records"
                         out, offsets, size, tokens, first = storage.open_output_stream(path), [], 0, 0, (doc, place)
-                    record = frame(struct.pack("<?q", doc is not None, doc or 0) + tokens_of + end)
+                    record = frame(struct.pack("<?Bq", doc is not None, len(end), doc or 0) + tokens_of + end)
                     out.write(record)
                     offsets.append(size)
                     size += len(record)
-                    tokens += len(tokens_of) // 4 + 1
+                    tokens += len(tokens_of) // len(end) + 1
                     if size >= file_bytes:
                         yield close()
                         out = None
@@ -161,8 +179,8 @@ def read_file(path: str, shuffle_seed: int | None = None) -> Iterator[tuple[int,
     order = range(len(offsets)) if shuffle_seed is None else np.random.default_rng(shuffle_seed).permutation(len(offsets))
     for nth in order:
         content, _ = unframe(data, int(offsets[nth]))
-        known, doc = struct.unpack("<?q", content[:9])
-        yield int(nth), doc if known else None, content[9:]
+        known, width, doc = struct.unpack("<?Bq", content[:10])
+        yield int(nth), doc if known else None, np.frombuffer(content[10:], f"<u{width}").astype("<u4").tobytes()
 
 
 def read_tokens(files: DataFrame, shuffle_seed: int | None = None) -> DataFrame:
