@@ -5,10 +5,9 @@ and restarted at any point: a restart resumes from the last committed micro-batc
 sink is exactly-once (the Parquet file sink's commit log, or ``foreachBatch`` writes that
 overwrite the folder of their own ``batch_id`` and so can be repeated safely).
 
-Stage one drops redelivered copies (rows equal in ``seq``) into a stored table with bounded
-state: copies share ``changed_at``, so deduplicating on (seq, changed_at) under a 72-hour
-event-time watermark forgets a seq once the feed has moved three days past it. Every other
-stream reads that table as its source, so each one holds at most one stateful operator.
+Stage one drops redelivered copies (rows equal in ``seq``) however late they or their originals
+come: each micro-batch is compared with the stored changes of the time span it covers. Every other
+stream reads the stored distinct changes as its source.
 
 Runs use the ``availableNow`` trigger: they process everything delivered so far, in as many
 micro-batches as the source limits allow, and stop; scheduling them again continues.
@@ -50,27 +49,41 @@ def _run(writer, name: str, store: str) -> None:
     query.awaitTermination()
 
 
+def _batch_path(store: str, batch_id: int) -> str:
+    return posixpath.join(table_path(store, DEDUP_TABLE), f"batch-{batch_id:09d}")
+
+
 def dedup_feed(spark: SparkSession, source: str, store: str, max_files: int | None = None) -> DataFrame:
-    """Stream the feed into the stored table of distinct changes; return that table."""
-    stream = (
-        read_feed_stream(spark, source, max_files)
-        .withWatermark("changed_at", LATENESS)
-        .dropDuplicates(["seq", "changed_at"])
-    )
-    writer = stream.writeStream.format("parquet").outputMode("append").option("path", table_path(store, DEDUP_TABLE))
-    _run(writer, DEDUP_TABLE, store)
-    return read_stored(spark, store, DEDUP_TABLE)
+    """Stream the feed into the stored table of distinct changes; return that table.
+
+    Each micro-batch writes a folder of its own, which a repeat of the batch overwrites. Copies
+    share ``changed_at``, so only stored changes within the batch's span of it are read.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = batch.dropDuplicates(["seq"])
+        if batch_id:
+            low, high = batch.agg(F.min("changed_at"), F.max("changed_at")).first()
+            known = session.read.schema(ddl(FEED_COLUMNS)).parquet(*[_batch_path(store, k) for k in range(batch_id)])
+            within = F.col("changed_at").isNull() | F.col("changed_at").between(F.lit(low), F.lit(high))
+            fresh = fresh.join(known.where(within).select("seq"), "seq", "left_anti").select(batch.columns)
+        fresh.write.mode("overwrite").parquet(_batch_path(store, batch_id))
+
+    _run(read_feed_stream(spark, source, max_files).writeStream.foreachBatch(add), DEDUP_TABLE, store)
+    table = spark.read.schema(ddl(FEED_COLUMNS)).option("recursiveFileLookup", True)
+    return table.parquet(table_path(store, DEDUP_TABLE))
 
 
 def distinct_change_stream(spark: SparkSession, store: str) -> DataFrame:
     """The stored distinct changes read as a stream.
 
-    The table is read through its commit log with no per-trigger file limit, so every
-    micro-batch takes whole committed batches of the dedup stage. Each file of such a batch
-    spans the batch's whole event-time range; splitting a batch across triggers would move
-    the watermark past rows of files not yet read and drop changes that were never late.
+    There is no per-trigger file limit, so every micro-batch takes whole batches of the dedup stage.
+    Each file of such a batch spans the batch's whole event-time range; splitting a batch across
+    triggers would move a watermark past rows of files not yet read.
     """
-    return spark.readStream.schema(ddl(FEED_COLUMNS)).parquet(table_path(store, DEDUP_TABLE))
+    changes = spark.readStream.schema(ddl(FEED_COLUMNS)).option("recursiveFileLookup", True)
+    return changes.parquet(table_path(store, DEDUP_TABLE))
 
 
 def _stock_upserts(changes: DataFrame) -> DataFrame:

@@ -155,3 +155,15 @@ def test_streamed_merge_equals_batch_merge(spark, streamed):
     batch = feed.merge_feed(tables, read_table(spark, root, "record_changes"))["inventory_lines"]
     assert results["merged"].columns == [c for c, _ in ENTITY_COLUMNS["inventory_lines"]]
     assert_same_rows(spark_rows(results["merged"]), spark_rows(batch))
+
+
+def test_late_changes_survive_dedup(spark, tmp_path):
+    """Made-up changes: one arrives weeks late, one is delivered again in a later batch."""
+    day = lambda n: f"timestamp'2026-06-{n:02d} 00:00:00'"
+    deliveries = [[(1, 20)], [(2, 28), (1, 20)], [(3, 2), (2, 28)], [(4, 29), (3, 2)]]
+    for k, rows in enumerate(deliveries):
+        values = ", ".join(f"({seq}L, {day(at)})" for seq, at in rows)
+        changes = spark.sql(f"SELECT seq, 'products' entity, 'r' record_id, 'delete' op, at changed_at, string(null) payload FROM VALUES {values} t(seq, at)")
+        changes.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        table = feed_stream.dedup_feed(spark, str(tmp_path / "feed"), str(tmp_path / "store"))
+    assert sorted(r.seq for r in table.collect()) == [1, 2, 3, 4]
