@@ -223,10 +223,12 @@ def stock_quantity_outliers(t: Tables, threshold: float = 3.5) -> DataFrame:
     lines (zero means no stock and says nothing about scale). Per product, the median and the
     median absolute deviation (MAD) of those magnitudes come from ``percentile_approx``, a
     mergeable sketch, so a product with a large share of the lines is summarised map-side.
+    Both are averaged with those of all lines, which count as two more lines of the product: a
+    product with one line is judged by what is usual, one with many by its own lines alone.
     A line's score is its robust z-score ``|x - median| / max(1.4826 * MAD, 0.25)``; the floor
     keeps products whose lines all agree from flagging a line a few units off. Lines are
     listed when the score exceeds ``threshold`` (for a tight product, about 7x the typical
-    quantity) or the quantity is negative; magnitudes need three stocked lines of the product.
+    quantity) or the quantity is negative.
     Columns: inventory_line_id, product_id, location_id, location_name, quantity_on_hand,
     quantity, product_lines, typical_quantity, score, reason ('negative' or 'far from typical').
     """
@@ -237,14 +239,15 @@ def stock_quantity_outliers(t: Tables, threshold: float = 3.5) -> DataFrame:
     stocked = lines.where(F.col("quantity").isNotNull() & ~F.isnan("quantity") & (F.col("quantity") != 0)).withColumn(
         "_x", F.log10(F.abs("quantity"))
     )
-    medians = stocked.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("product_lines"), F.percentile_approx("_x", 0.5, 10_000).alias("_median")
-    ).where(F.col("product_lines") >= 3)
+    middle = lambda x: F.percentile_approx(x, 0.5, 10_000)
+    usual = stocked.agg(middle("_x")).first()[0] or 0.0
+    usual_spread = stocked.agg(middle(F.abs(F.col("_x") - F.lit(usual)))).first()[0] or 0.0
+    blend = lambda own, all_lines: (F.col("product_lines") * own + 2 * F.lit(all_lines)) / (F.col("product_lines") + 2)
+    medians = stocked.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_lines"), middle("_x").alias("_own"))
+    medians = medians.withColumn("_median", blend(F.col("_own"), usual)).drop("_own")
     deviation = F.abs(F.col("_x") - F.col("_median"))
-    spread = stocked.join(medians, "product_id").groupBy("product_id").agg(
-        F.percentile_approx(deviation, 0.5, 10_000).alias("_mad")
-    )
-    scale = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(0.25))
+    spread = stocked.join(medians, "product_id").groupBy("product_id").agg(middle(deviation).alias("_mad"))
+    scale = F.greatest(blend(F.col("_mad"), usual_spread) * F.lit(1.4826), F.lit(0.25))
     scored = (
         stocked.join(medians, "product_id", "left")
         .join(spread, "product_id", "left")

@@ -41,10 +41,10 @@ def test_outliers_flag_far_and_negative_lines(spark):
     lines = [
         ("l1", "p", "x", "10"), ("l2", "p", "x", "11"), ("l3", "p", "x", "9"), ("l4", "p", "x", "10"),
         ("l5", "p", "x", "900"), ("l6", "p", "x", "0"), ("l7", "p", "x", "-4"),
-        ("m1", "q", "x", "5"), ("m2", "q", "x", "0"),
+        ("m1", "q", "x", "5"), ("m2", "q", "x", "0"), ("n1", "r", "x", "1000000"),
     ]
     tables = empty_tables(spark)
     tables["inventory_lines"] = spark.createDataFrame(lines, ddl(ENTITY_COLUMNS["inventory_lines"]))
     tables["locations"] = spark.createDataFrame([("x", "Store", 1)], ddl(ENTITY_COLUMNS["locations"]))
     got = {r["inventory_line_id"]: r["reason"] for r in reports.stock_quantity_outliers(tables).collect()}
-    assert got == {"l5": "far from typical", "l7": "negative"}
+    assert got == {"l5": "far from typical", "l7": "negative", "n1": "far from typical"}
