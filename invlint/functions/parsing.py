@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 NUMBER_PREFIX = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
 # A plain decimal number: optional sign, digits, optionally a point and more digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Accepted instant text: date, then optionally T or space and HH:MM[:SS[.fraction]], then
 # optionally Z or an offset. Groups: 1 date, 2 HH:MM, 3 seconds, 4 fraction, 5 zone.
 INSTANT_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 MS_PER_DAY = 86_400_000

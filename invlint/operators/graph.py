@@ -23,7 +23,7 @@ def distinct_edges(df: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
-def transitive_closure(spark: SparkSession, edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+def transitive_closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Every (root, node) pair with ``node`` reachable from ``root`` by one or more edges.
 
     ``edges`` has columns (src, dst), distinct. ``min_depth`` is the fewest edges on a path.
@@ -37,7 +37,7 @@ def transitive_closure(spark: SparkSession, edges: DataFrame, max_steps: int | N
     )
     frontier = known
     depth = 1
-    while max_steps is None or depth < max_steps:
+    while True:
         step = (
             frontier.select("root", F.col("node").alias("src"))
             .join(edges, "src")
