@@ -244,9 +244,11 @@ def stock_quantity_outliers(t: Tables, threshold: float = 3.5) -> DataFrame:
     usual_spread = stocked.agg(middle(F.abs(F.col("_x") - F.lit(usual)))).first()[0] or 0.0
     blend = lambda own, all_lines: (F.col("product_lines") * own + 2 * F.lit(all_lines)) / (F.col("product_lines") + 2)
     medians = stocked.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_lines"), middle("_x").alias("_own"))
-    medians = medians.withColumn("_median", blend(F.col("_own"), usual)).drop("_own")
+    medians = medians.withColumn("_median", blend(F.col("_own"), usual))
     deviation = F.abs(F.col("_x") - F.col("_median"))
-    spread = stocked.join(medians, "product_id").groupBy("product_id").agg(middle(deviation).alias("_mad"))
+    spread = stocked.join(medians, "product_id").groupBy("product_id").agg(
+        middle(F.abs(F.col("_x") - F.col("_own"))).alias("_mad")
+    )
     scale = F.greatest(blend(F.col("_mad"), usual_spread) * F.lit(1.4826), F.lit(0.25))
     scored = (
         stocked.join(medians, "product_id", "left")
