@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 _SPACE = "▁"
 _CHUNK = re.compile(" *[^ ]+| +")
 #: Chunks and transitions that are remembered; beyond that they are compiled anew.
-_MEMORY = 200_000
+_MEMORY = 600_000
 
 
 class TokenCounter:
