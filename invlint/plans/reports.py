@@ -268,25 +268,39 @@ def stock_quantity_outliers(t: Tables, threshold: float = 3.5) -> DataFrame:
 
 
 def vendor_cost_spread(t: Tables, factor: float = 2.0) -> DataFrame:
-    """Products whose positive vendor costs differ by at least ``factor`` between vendors.
+    """Products for which two vendors' positive costs differ by at least ``factor``.
 
     Costs are read as the rule pack reads them (leading number of the text); only positive
-    costs of links with a non-NULL vendor count. One grouped aggregate per product, combined
-    map-side, then one join for the product name. Columns: product_id, name, vendor_count
-    (distinct vendors with a positive cost), min_cost, max_cost, spread_ratio (max / min).
+    costs of links with a non-NULL vendor count. Costs of one and the same vendor are never
+    compared. Columns: product_id, name, vendor_count (distinct vendors with a positive cost),
+    min_cost and max_cost (the two vendors' costs that differ most), spread_ratio (max / min).
+
+    The widest pair has the product's lowest or its highest cost on one side, so each is compared
+    with the best of the other vendors, without pairing all vendors.
     """
     costs = t["vendor_items"].where(F.col("product_id").isNotNull() & F.col("vendor_id").isNotNull()).select(
         "product_id", "vendor_id", lenient_real("cost").alias("cost")
     ).where(F.col("cost") > 0)
-    spread = (
-        costs.groupBy("product_id")
-        .agg(
-            F.count_distinct("vendor_id").alias("vendor_count"),
-            F.min("cost").alias("min_cost"),
-            F.max("cost").alias("max_cost"),
-        )
-        .where((F.col("vendor_count") >= 2) & (F.col("max_cost") >= F.col("min_cost") * F.lit(factor)))
+    vendors = costs.groupBy("product_id", "vendor_id").agg(F.min("cost").alias("low"), F.max("cost").alias("high"))
+    ends = vendors.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("vendor_count"),
+        F.min(F.struct("low", "vendor_id")).alias("lowest"),
+        F.max(F.struct("high", "vendor_id")).alias("highest"),
+    )
+    ends = ends.where((F.col("vendor_count") >= 2) & (F.col("highest.high") >= F.col("lowest.low") * F.lit(factor)))
+    others = vendors.join(ends, "product_id").groupBy("product_id").agg(
+        F.first("vendor_count").alias("vendor_count"),
+        F.first("lowest.low").alias("lowest"),
+        F.first("highest.high").alias("highest"),
+        F.max(F.when(F.col("vendor_id") != F.col("lowest.vendor_id"), F.col("high"))).alias("other_high"),
+        F.min(F.when(F.col("vendor_id") != F.col("highest.vendor_id"), F.col("low"))).alias("other_low"),
     )
+    from_lowest = F.col("other_high") / F.col("lowest") >= F.col("highest") / F.col("other_low")
+    spread = others.select(
+        "product_id", "vendor_count",
+        F.when(from_lowest, F.col("lowest")).otherwise(F.col("other_low")).alias("min_cost"),
+        F.when(from_lowest, F.col("other_high")).otherwise(F.col("highest")).alias("max_cost"),
+    ).where(F.col("max_cost") >= F.col("min_cost") * F.lit(factor))
     names = t["products"].select("product_id", "name")
     return spread.join(names, "product_id", "left").select(
         "product_id", "name", "vendor_count", "min_cost", "max_cost",

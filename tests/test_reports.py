@@ -32,6 +32,20 @@ def test_report_matches_reference_sql(spark, scale, name):
     assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(root, reference_sql(name)))
 
 
+def test_cost_spread_compares_different_vendors_only(spark):
+    costs = [
+        (1, 1, "1"), (1, 1, "9"), (1, 2, "9"),  # vendor 2 asks nine times vendor 1's lowest cost
+        (2, 1, "4"), (2, 1, "10"), (2, 2, "6"),  # only vendor 1's own costs differ by a factor of two
+        (3, 1, "1"), (3, 1, "10"), (3, 2, "3"),  # vendor 1 has both ends; its 10 against 3 is widest
+    ]
+    tables = {
+        "vendor_items": spark.createDataFrame(costs, "product_id int, vendor_id int, cost string"),
+        "products": spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "product_id int, name string"),
+    }
+    found = reports.vendor_cost_spread(tables).orderBy("product_id").collect()
+    assert [(r.name, r.vendor_count, r.min_cost, r.max_cost) for r in found] == [("a", 2, 1.0, 9.0), ("c", 2, 3.0, 10.0)]
+
+
 def test_distinct_name_estimates_within_five_percent(spark):
     root = data_dir("sf0.01")
     for r in jobs.approx_distinct_names(spark, root).collect():
