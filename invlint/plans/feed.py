@@ -32,7 +32,13 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
 
 
 def _image(payload: Column) -> Column:
-    return F.from_json(payload, "map<string,string>")
+    """The fields of a payload that is one JSON object and nothing else; NULL otherwise.
+
+    As the only element of a list, an object followed by anything more is malformed or not alone.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", strict)
+    return F.when(F.size(objects) == 1, objects[0])
 
 
 def _key_of(entity: Column, image: Column) -> Column:

@@ -109,6 +109,19 @@ def test_reasons_on_made_up_changes(spark):
     ]
 
 
+def test_payload_must_be_exactly_one_json_object(spark):
+    # Corrupted payloads, made up for this test; only the first is one JSON object.
+    payloads = [
+        '{"product_id": "x", "name": "a"}', '{"product_id": "x"} junk', '{"product_id": "x"}{"product_id": "x"}',
+        '{"product_id": "x"},{"product_id": "x"}', "{'product_id': 'x'}", '{"product_id": "x", "cost": NaN}', "null", "",
+    ]
+    at = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    rows = [(k, "products", "x", "upsert", at, text) for k, text in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "seq long, entity string, record_id string, op string, changed_at timestamp, payload string")
+    found = {r.seq: r.reason for r in feed.quarantine(df).collect()}
+    assert found == {k: "invalid_json" for k in range(1, len(payloads))}
+
+
 def test_late_change_never_overrides_newer_one(spark):
     early, late = datetime(2026, 6, 1, tzinfo=timezone.utc), datetime(2026, 6, 2, tzinfo=timezone.utc)
     feed_rows = [
