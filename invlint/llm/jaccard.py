@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invlint.llm import textbytes as tb
+from invlint.operators.checks import union_all
 from invlint.operators.graph import link_components
 from invlint.sources.store import cut_lineage
 
 _PARTS = 3
 #: Sets that share a signature are compared in blocks of about so many.
 _BLOCK = 1000
+#: Signatures are handled in so many equal passes, so that shuffles take that share of the disk at a time.
+_PASSES = 4
 #: Cells over which a set's sketch counts its n-grams, a byte each.
 _CELLS = 512
 
@@ -272,20 +275,32 @@ def _runs(rows: pa.Table) -> np.ndarray:
     return np.cumsum(new)
 
 
-def _pairs_within(rest: DataFrame, percent: int) -> DataFrame:
+def _passes(rows: DataFrame) -> list[DataFrame]:
+    """``rows`` cut into parts that share no signature."""
+    return [rows.where(F.pmod("signature", F.lit(_PASSES)) == k) for k in range(_PASSES)]
+
+
+def _shared_signatures(spark: SparkSession, signed: DataFrame) -> DataFrame:
+    """(signature, key, hub) of the signatures that different sets have; ``hub`` is the smallest key."""
+    shared = signed.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("top"))
+    shared = cut_lineage(spark, shared.where("hub < top").select("signature", "hub"))
+    return cut_lineage(spark, signed.join(shared, "signature").distinct())
+
+
+def _pairs_within(rest: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, id_a, id_b) that share a signature and may be similar.
 
     A signature of many sets is cut into blocks, and each two blocks meet in a run of their own,
-    so that no task holds all its sets.
+    so that no task holds all its sets. The sketches in ``nodes`` join last and move only once.
     """
     blocks = rest.groupBy("signature").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
     rows = rest.join(blocks, "signature").withColumn("block", F.pmod("key", "blocks").cast("int"))
     rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select(
-        "signature", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"),
-        "block", "key", "label", "set.size", "set.sketch", "set.id",
+        "signature", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "block", "key", "label"
     )
-    kind = rest.schema["set"].dataType["id"].dataType.simpleString()
+    rows = rows.join(nodes, "key").select(*rows.columns, "set.size", "set.sketch", "set.id")
+    kind = nodes.schema["set"].dataType["id"].dataType.simpleString()
     return (
         rows.repartition("signature", "one", "two")
         .sortWithinPartitions("signature", "one", "two")
@@ -328,9 +343,7 @@ def similar_groups(
     measured = cut_lineage(spark, docs.select("id", F.xxhash64("text").alias("place"), set_signatures(F.col("text"), n, percent).alias("s")).select("id", "place", "s.*"))
     measured = measured.withColumn("key", F.when(F.col("size") > 0, F.col("key")))
     signed = measured.select("key", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("top"))
-    shared = cut_lineage(spark, shared.where("hub < top").select("signature", "hub"))
-    members = cut_lineage(spark, signed.join(shared, "signature").distinct())
+    members = union_all([_shared_signatures(spark, some) for some in _passes(signed)])
 
     involved = members.select("key").distinct()
     nodes = measured.join(involved, "key").groupBy("key").agg(F.min(F.struct("id", "size", "sketch")).alias("set"))
@@ -347,8 +360,10 @@ def similar_groups(
     placed = members.join(labels.withColumnRenamed("node", "key"), "key", "left")
     placed = cut_lineage(spark, placed.withColumn("label", F.coalesce("label", "key")))
     split = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    rest = placed.join(split.where("low < high").select("signature"), "signature").where("key <> hub").join(nodes, "key")
-    links = links.union(_linked(spark, _pairs_within(rest, percent), docs, n, percent))
+    rest = placed.join(split.where("low < high").select("signature"), "signature").where("key <> hub")
+    rest = cut_lineage(spark, rest.select("signature", "key", "label"))
+    pairs = union_all([cut_lineage(spark, _pairs_within(some, nodes, percent)) for some in _passes(rest)])
+    links = links.union(_linked(spark, pairs.distinct(), docs, n, percent))
     labels = link_components(spark, links).select(F.col("node").alias("key"), F.col("label").alias("group"))
     return measured.join(labels, "key", "left").select("id", "place", "size", "key", F.coalesce("group", "key").alias("group"))
 
