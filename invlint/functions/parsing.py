@@ -84,6 +84,16 @@ def as_of_millis(as_of: datetime | str) -> int:
     return int(as_of.timestamp() * 1000)
 
 
+def json_object(text: Column) -> Column:
+    """The fields of a text that is one JSON object and nothing else, as a map; NULL otherwise.
+
+    As the only element of a list, an object followed by anything more is malformed or not alone.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    return F.when(F.size(objects) == 1, objects[0])
+
+
 def capture_text(as_of: datetime | str) -> str:
     """The as-of time as ``yyyy-MM-dd HH:mm:ss`` text in UTC, the capture stamp of snapshots."""
     ms = as_of_millis(as_of)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from invlint.functions.parsing import json_object
 from invlint.plans.detectors import DEFAULT_OPTIONS, DETECTORS, Options, Tables, run_detector
 from invlint.operators.checks import union_all
 from invlint.sources.tables import ENTITY_COLUMNS, KEY_COLUMN
@@ -31,16 +32,6 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
-def _image(payload: Column) -> Column:
-    """The fields of a payload that is one JSON object and nothing else; NULL otherwise.
-
-    As the only element of a list, an object followed by anything more is malformed or not alone.
-    """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", strict)
-    return F.when(F.size(objects) == 1, objects[0])
-
-
 def _key_of(entity: Column, image: Column) -> Column:
     branch = F
     for name in FEED_ENTITIES:
@@ -50,7 +41,7 @@ def _key_of(entity: Column, image: Column) -> Column:
 
 def rejection_reason(df: DataFrame) -> Column:
     """The first reason a change is invalid, or NULL when it is valid."""
-    image = _image(F.col("payload"))
+    image = json_object(F.col("payload"))
     key = _key_of(F.col("entity"), image)
     upsert = F.col("op") == "upsert"
     return (
@@ -93,7 +84,7 @@ def deciding_changes(valid: DataFrame, entity: str) -> DataFrame:
 
 def image_row(deciding: DataFrame, entity: str) -> DataFrame:
     """The rows that upserts set, in the entity's declared columns (absent or null keys give NULL)."""
-    image = _image(F.col("payload"))
+    image = json_object(F.col("payload"))
     cells = []
     for name, kind in ENTITY_COLUMNS[entity]:
         value = image.getItem(name)

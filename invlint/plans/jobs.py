@@ -13,16 +13,18 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invlint.functions.parsing import age_millis, lenient_real as read_real, parse_instant, whole_days
+from invlint.functions.parsing import age_millis, capture_text, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
 from invlint.plans import boms, duplicates, feed, integrity, learning, remediation, reports, snapshot
 from invlint.plans.detectors import Options, run_detector
 from invlint.streaming import feed_stream
-from invlint.sources.store import append_table, read_stored, store_root, write_table
+from invlint.sources.store import append_table, cut_lineage, read_stored, store_root, write_table
 from invlint.sources.tables import load_report, load_tables as scan_tables, read_table
 
 AS_OF = "2026-07-01T00:00:00Z"
 OPTIONS = Options(as_of=AS_OF)
+# Capture times of the runs that issues_history compares.
+HISTORY_RUNS = ("2026-06-01T00:00:00Z", "2026-06-15T00:00:00Z", AS_OF)
 
 
 def release_store(spark: SparkSession, root: str) -> str:
@@ -186,6 +188,21 @@ def release_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.release(spark, scan_tables(spark, root), release_store(spark, root), AS_OF)
 
 
+def issues_history(spark: SparkSession, root: str) -> DataFrame:
+    """Finding counts of three release runs, each on the tables as the change feed left them by then.
+
+    The last run is made again, as after a failure, which replaces its rows.
+    """
+    tables = scan_tables(spark, root)
+    changes = read_table(spark, root, "record_changes")
+    store = store_root(spark, "history-" + posixpath.basename(root.rstrip("/")))
+    for as_of in (*HISTORY_RUNS, HISTORY_RUNS[-1]):
+        earlier = changes.where(F.col("changed_at") < F.lit(as_of).cast("timestamp"))
+        counts = _counts_after(spark, tables, earlier, Options(as_of=as_of))
+        history = snapshot.append_history(spark, counts.withColumn("captured_at", F.lit(capture_text(as_of))), store)
+    return history.where(F.col("captured_at").isin([capture_text(as_of) for as_of in HISTORY_RUNS]))
+
+
 def issues_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Detectors by number of findings, largest first, after a release run."""
     return release_snapshot(spark, root)
@@ -437,11 +454,15 @@ def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, store, "quarantine")
 
 
+def _counts_after(spark: SparkSession, tables: dict[str, DataFrame], changes: DataFrame, options: Options) -> DataFrame:
+    """Finding counts after ``changes``; merged tables are stored once, as many detectors read them."""
+    merged = {name: cut_lineage(spark, table) for name, table in feed.merge_feed(tables, changes).items()}
+    return feed.detector_counts({**tables, **merged}, options)
+
+
 def merged_issues_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each detector's finding count on the tables after the feed is merged."""
-    tables = dict(scan_tables(spark, root))
-    tables.update(feed.merge_feed(tables, read_table(spark, root, "record_changes")))
-    return feed.detector_counts(tables, OPTIONS)
+    return _counts_after(spark, scan_tables(spark, root), read_table(spark, root, "record_changes"), OPTIONS)
 
 
 def sync_changelog(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 A release run fixes one ``as_of`` and then
 
-1. writes each detector's findings to its own stored table ``issues_<view>`` (replacing the
+1. empties the stored summary, then writes each detector's findings to its own stored table ``issues_<view>`` (replacing the
    previous run) with ``captured_at``, the as-of time as ``yyyy-MM-dd HH:mm:ss`` UTC text;
-2. counts the written snapshots and writes ``issues_summary`` last. A complete run's summary is
-   never older than its snapshots, so a reader can tell a run that stopped half-way, and running
-   again with the same ``as_of`` leaves exactly the tables of one uninterrupted run.
+2. counts the written snapshots and writes ``issues_summary`` last. A summary without rows
+   therefore marks a run that stopped half-way, and running again with the same ``as_of`` leaves
+   exactly the tables of one uninterrupted run.
 
 Counts are one global aggregate per stored table, unioned into a single small job, so detectors
 that found nothing still give a zero row.
@@ -30,9 +30,11 @@ from invlint.plans.detectors import (
     finding_record_id,
     run_detector,
 )
-from invlint.sources.store import read_stored, write_table
+from invlint.sources.store import read_stored, table_path, write_table
 
 SUMMARY_TABLE = "issues_summary"
+HISTORY_TABLE = "issues_history"
+SUMMARY_SCHEMA = "view_name string, issue_count bigint, captured_at string"
 
 
 def snapshot_table(view_name: str) -> str:
@@ -63,9 +65,12 @@ def write_snapshots(
 
     The fourteen writes are independent Spark jobs; up to ``parallel_jobs`` are submitted at
     once from driver threads, so small detectors do not leave the cluster idle while a large
-    one runs. Returns only when every write has finished (the first failure is raised).
+    one runs. Returns only when every write has finished (the first failure is raised). The
+    stored summary is emptied first, as it no longer describes the snapshots.
     """
     stamp = capture_text(options.as_of)
+    spark = next(iter(tables.values())).sparkSession
+    write_table(spark.createDataFrame([], SUMMARY_SCHEMA), store, SUMMARY_TABLE)
 
     def write(name: str) -> str:
         found = run_detector(name, tables, options, ordered=False)
@@ -120,6 +125,17 @@ def read_summary(spark: SparkSession, store: str) -> DataFrame:
     return read_stored(spark, store, SUMMARY_TABLE)
 
 
+def append_history(spark: SparkSession, summary: DataFrame, store: str) -> DataFrame:
+    """Add a run's ``summary`` to the stored history and return the whole history.
+
+    Each capture time has its own folder: a repeated run replaces its rows and no others.
+    """
+    path = table_path(store, HISTORY_TABLE)
+    writer = summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("captured_at").parquet(path)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+
+
 def ranking(summary: DataFrame) -> DataFrame:
     """Detectors by number of findings, largest first, ties by view name; no limit."""
     return summary.select("view_name", "issue_count").orderBy(

@@ -4,20 +4,21 @@ Each export is read with its table's declared schema, never inferred, and replac
 table. NULL and '' stay apart, and text (spaces, case, Unicode, line breaks) is kept exactly.
 Records that cannot be read are kept aside in ``rejected_<table>`` instead of being stored.
 
-Per table, the records are counted and every declared column is checked before the stored
-table is written, so a bad export fails without replacing it. A JSON Lines export is read
-twice (check, then write); a CSV export is parsed once into a staged Parquet table first.
+The records of all exports are counted and every declared column is checked before any stored
+table is written, so a bad export fails without replacing one. A JSON Lines export is read
+twice (check, then write); a CSV export is parsed once into a Parquet step first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invlint.sources.store import read_stored, write_table
-from invlint.sources.tables import ENTITY_COLUMNS, conform, ddl
+from invlint.functions.parsing import json_object
+from invlint.sources.store import cut_lineage, write_table
+from invlint.sources.tables import ENTITY_COLUMNS, conform
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint"
 
@@ -27,44 +28,54 @@ CSV_NULL_MARKER = "\u0000NULL\u0000"
 
 
 class ExportError(ValueError):
-    """Raised when an export lacks a declared column; nothing was stored for that table."""
+    """Raised when an export lacks a declared column; nothing was stored."""
 
 
-def _store(store: str, table: str, good: DataFrame, bad: DataFrame, read: int, rejected: int) -> tuple:
-    write_table(good, store, table)
-    if rejected:
+def _unreadable(columns: list[tuple[str, str]], cell: Callable[[str], Column]) -> Column:
+    """True when a declared column that is not text holds something that its type can't read."""
+    found = F.lit(False)
+    for name, kind in columns:
+        if kind != "string":
+            found = found | (cell(name).isNotNull() & cell(name).try_cast(kind).isNull())
+    return found
+
+
+def _store(spark: SparkSession, store: str, checked: list[tuple[str, DataFrame, DataFrame, int, int]]) -> DataFrame:
+    """Replace the stored tables and their rejects, those of an earlier run included."""
+    for table, good, bad, _, _ in checked:
+        write_table(good, store, table)
         write_table(bad, store, f"rejected_{table}")
-    return (table, read, read - rejected, rejected)
+    report = [(table, read, read - rejected, rejected) for table, _, _, read, rejected in checked]
+    return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def ingest_jsonl(spark: SparkSession, exports: Mapping[str, str], store: str) -> DataFrame:
     """Replace each stored table with its JSON Lines export; one report row per table.
 
     ``exports`` maps a table name to its export path (a file, folder or glob). A line that is
-    not a JSON object is rejected; an absent key reads as NULL and unknown keys are ignored.
-    Raises ``ExportError`` when a declared column is a key of no line.
+    not one JSON object, or has an int column that is not an integer, is rejected; an absent key
+    reads as NULL and unknown keys are ignored. Raises ``ExportError``, with nothing stored, when
+    a declared column is a key of no line.
     """
-    report = []
+    checked = []
     for table, path in exports.items():
         columns = ENTITY_COLUMNS[table]
-        lines = spark.read.text(path)
-        parsed = lines.select(
-            "value",
-            F.json_object_keys("value").alias("_keys"),
-            F.from_json("value", ddl(columns)).alias("_row"),
-        )
+        fields = F.col("_fields")
+        parsed = spark.read.text(path).select("value", json_object(F.col("value")).alias("_fields"))
+        parsed = parsed.withColumn("_rejected", fields.isNull() | _unreadable(columns, fields.getItem))
         stats = parsed.agg(
             F.count(F.lit(1)).alias("_read"),
-            F.count(F.when(F.col("_keys").isNull(), True)).alias("_rejected"),
-            *[F.max(F.coalesce(F.array_contains("_keys", name), F.lit(False))).alias(name) for name, _ in columns],
+            F.count(F.when(F.col("_rejected"), True)).alias("_rejected"),
+            *[F.max(F.coalesce(F.map_contains_key("_fields", name), F.lit(False))).alias(name) for name, _ in columns],
         ).first()
         missing = [name for name, _ in columns if stats["_read"] and not stats[name]]
         if missing:
             raise ExportError(f"export of {table!r} has no key {missing}")
-        good = parsed.where(F.col("_keys").isNotNull()).select("_row.*")
-        bad = parsed.where(F.col("_keys").isNull()).select(F.col("value").alias("line"))
-        report.append(_store(store, table, good, bad, stats["_read"], stats["_rejected"]))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+        cells = [fields.getItem(name).try_cast(kind).alias(name) for name, kind in columns]
+        good = parsed.where(~F.col("_rejected")).select(*cells)
+        bad = parsed.where(F.col("_rejected")).select(F.col("value").alias("line"))
+        checked.append((table, good, bad, stats["_read"], stats["_rejected"]))
+    return _store(spark, store, checked)
 
 
 def ingest_csv(spark: SparkSession, exports: Mapping[str, str], store: str) -> DataFrame:
@@ -74,9 +85,9 @@ def ingest_csv(spark: SparkSession, exports: Mapping[str, str], store: str) -> D
     A record with the wrong number of fields, or with an int column that is not an integer,
     is rejected. Quoted values may span lines, which
     makes each file one read task, so large exports should arrive as many part files.
-    Raises ``ExportError`` when the header lacks a declared column.
+    Raises ``ExportError``, with nothing stored, when a header lacks a declared column.
     """
-    report = []
+    checked = []
     for table, path in exports.items():
         columns = ENTITY_COLUMNS[table]
         header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
@@ -94,15 +105,10 @@ def ingest_csv(spark: SparkSession, exports: Mapping[str, str], store: str) -> D
             .option("columnNameOfCorruptRecord", "_corrupt")
             .csv(path)
         )
-        # Parse once into a staged Parquet table: the parser sees every field of every record,
+        # Parse once into a Parquet step: the parser sees every field of every record,
         # so too many or too few fields are always caught, and the later passes read columns.
-        write_table(records, store, f"staged_{table}")
-        staged = read_stored(spark, store, f"staged_{table}")
-        # A record is also rejected when a non-string declared column holds unreadable text.
-        unreadable = F.lit(False)
-        for name, kind in columns:
-            if kind != "string":
-                unreadable = unreadable | (F.col(f"`{name}`").isNotNull() & F.col(f"`{name}`").try_cast(kind).isNull())
+        staged = cut_lineage(spark, records)
+        unreadable = _unreadable(columns, lambda name: F.col(f"`{name}`"))
         staged = staged.withColumn("_rejected", F.col("_corrupt").isNotNull() | unreadable)
         stats = staged.agg(
             F.count(F.lit(1)).alias("_read"), F.count(F.when(F.col("_rejected"), True)).alias("_rejected")
@@ -111,5 +117,5 @@ def ingest_csv(spark: SparkSession, exports: Mapping[str, str], store: str) -> D
         bad = staged.where(F.col("_rejected")).select(
             F.coalesce(F.col("_corrupt"), F.to_json(F.struct(*[F.col(f"`{h}`") for h in header]))).alias("record")
         )
-        report.append(_store(store, table, good, bad, stats["_read"], stats["_rejected"]))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+        checked.append((table, good, bad, stats["_read"], stats["_rejected"]))
+    return _store(spark, store, checked)

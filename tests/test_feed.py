@@ -151,3 +151,13 @@ def test_sync_changelog_updates_follow_merge(spark):
     assert rows and {r["change_type"] for r in rows} <= {"insert", "update", "delete"}
     assert all(r["changed_at"] is not None for r in rows)
     assert all(r["field"] != "product_id" for r in rows if r["change_type"] == "update")
+
+
+def test_last_run_of_the_history_counts_the_merged_tables(spark):
+    root = data_dir("sf0.001")
+    history = [tuple(r) for r in jobs.issues_history(spark, root).collect()]
+    assert len(history) == 42
+    last = {view: count for view, count, stamp in history if stamp == "2026-07-01 00:00:00"}
+    earlier = read_table(spark, root, "record_changes").where("changed_at < timestamp'2026-07-01 00:00:00Z'")
+    merged = {**load_tables(spark, root), **feed.merge_feed(load_tables(spark, root), earlier)}
+    assert last == {r["view_name"]: r["issue_count"] for r in feed.detector_counts(merged, jobs.OPTIONS).collect()}

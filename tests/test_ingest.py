@@ -44,11 +44,29 @@ def test_jsonl_round_trip_and_rejects(spark):
         out.write('{"location_id": "l7", "extra": 5}\n')  # absent keys read as NULL
         out.write("[1, 2]\n")  # not an object: rejected
         out.write('{"location_id": "l8", \n')  # truncated: rejected
+        out.write('{"location_id": "l9"} junk\n')  # more than an object: rejected
+        out.write("{'location_id': 'l10'}\n")  # not JSON's quotes: rejected
+        out.write('{"location_id": "l11", "is_active": "yes"}\n')  # flag that is not an integer: rejected
     report = ingest_jsonl(spark, {"locations": path}, store).collect()
-    assert [tuple(r) for r in report] == [("locations", 9, 7, 2)]
+    assert [tuple(r) for r in report] == [("locations", 12, 7, 5)]
     stored = spark_rows(read_stored(spark, store, "locations"))
     assert_same_rows(stored, LOCATIONS + [("l7", None, None)])
-    assert read_stored(spark, store, "rejected_locations").count() == 2
+    assert read_stored(spark, store, "rejected_locations").count() == 5
+
+
+def test_clean_export_clears_rejects_and_bad_one_replaces_nothing(spark):
+    src, store = _dir(), _dir()
+    paths = {name: os.path.join(src, name) for name in ("bad", "clean", "incomplete")}
+    row = json.dumps(dict(zip(COLUMNS, LOCATIONS[0])))
+    for name, text in (("bad", row + "\n[]\n"), ("clean", row + "\n"), ("incomplete", '{"sku": "x"}\n')):
+        with open(paths[name], "w") as out:
+            out.write(text)
+    ingest_jsonl(spark, {"locations": paths["bad"]}, store)
+    ingest_jsonl(spark, {"locations": paths["clean"]}, store)
+    assert read_stored(spark, store, "rejected_locations").count() == 0
+    with pytest.raises(ExportError):
+        ingest_jsonl(spark, {"locations": paths["bad"], "products": paths["incomplete"]}, store)
+    assert read_stored(spark, store, "rejected_locations").count() == 0
 
 
 def test_jsonl_missing_column_fails_without_writing(spark):

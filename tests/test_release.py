@@ -54,6 +54,33 @@ def test_snapshot_counts_match_detectors_and_rerun_replaces(spark):
         assert [r[0] for r in stamps] in ([], ["2026-07-01 00:00:00"])
 
 
+def test_interrupted_release_shows_and_a_rerun_completes_it(spark, monkeypatch):
+    tables, store = empty_tables(spark), new_store()
+    snapshot.release(spark, tables, store, AS_OF)
+    run = snapshot.run_detector
+
+    def stop(name, *args, **kwargs):
+        if name == DETECTOR_NAMES[7]:
+            raise RuntimeError("stopped")
+        return run(name, *args, **kwargs)
+
+    monkeypatch.setattr(snapshot, "run_detector", stop)
+    with pytest.raises(RuntimeError):
+        snapshot.release(spark, tables, store, AS_OF)
+    assert snapshot.read_summary(spark, store).count() == 0
+    monkeypatch.undo()
+    snapshot.release(spark, tables, store, AS_OF)
+    assert snapshot.read_summary(spark, store).count() == 14
+
+
+def test_history_keeps_other_runs_and_replaces_a_repeated_one(spark):
+    store = new_store()
+    for count, stamp in ((3, "2026-06-01 00:00:00"), (4, "2026-06-15 00:00:00"), (5, "2026-06-15 00:00:00")):
+        summary = spark.createDataFrame([("v", count, stamp)], snapshot.SUMMARY_SCHEMA)
+        history = snapshot.append_history(spark, summary, store)
+    assert sorted(map(tuple, history.collect())) == [("v", 3, "2026-06-01 00:00:00"), ("v", 5, "2026-06-15 00:00:00")]
+
+
 def test_ranking_is_largest_first_with_ties_by_name(spark):
     summary = spark.createDataFrame(
         [("b", 3, "t"), ("a", 3, "t"), ("c", 10, "t"), ("d", 0, "t")], "view_name string, issue_count long, captured_at string"
