@@ -28,6 +28,8 @@ _WORD = re.compile(r"[a-z]+")
 #: Tags inside a line of text; all others end a block.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags whose end also ends what was left open in them.
+_HOLDERS = frozenset("div section ul ol table td p".split())
 _MAIN_TAGS = frozenset(("article", "main"))
 _OTHER_TAGS = frozenset("nav footer aside form menu dialog button header".split())
 #: Words in a tag's class, id or role that mark something other than the main text.
@@ -76,15 +78,19 @@ def pieces(html: str):
             continue
         yield name, "", place
         tag = name
-        if name in _EMPTY or name in _INLINE and not token["attributes"]:
+        if name in _EMPTY:
             continue
+        among = any(name == other for other, _ in open_tags)
         if not token["end"]:
             kind = _kind(name, token["attributes"])
             if kind == "other" and name == "header" and place == "main":
                 kind = ""
-            if kind or name in ("div", "section", "ul", "ol", "table", "td", "span", "p"):
+            if kind or among or name in _HOLDERS:
                 open_tags.append((name, kind))
-        elif any(name == other for other, _ in open_tags):
+        elif among and name in _INLINE:
+            # Blocks opened since stay open.
+            del open_tags[max(k for k, (other, _) in enumerate(open_tags) if other == name)]
+        elif among:
             while open_tags.pop()[0] != name:
                 pass
         place = inside()

@@ -208,3 +208,12 @@ def test_main_text():
     scores = main_text.tag_scores([page] * 3)
     assert main_text.main_text(page, scores) == "A & B one two three"
     assert [main_text.main_text(p, scores) for p in (None, "", "<nav>x</nav>", "plain")] == ["", "", "", "plain"]
+
+
+def test_text_after_a_marked_link_is_kept():
+    scores = main_text.tag_scores(["<nav><a>x</a></nav><article><h2>y</h2><p>z</p></article>"])
+    page = (
+        "<article><h2>One <a class='share'>-</a> two</h2><p>three <span class='comments'>- <span>-</span> -</span> four</p>"
+        "<ul><li>five <a class='share'>-</a> six<li>seven</ul></article>"
+    )
+    assert main_text.main_text(page, scores).replace("- ", "") == "One two three four five six seven"
