@@ -2,7 +2,11 @@
 
 A page is a sequence of words and tags. Words score positive and tags negative, by how often a
 tag stood outside the main text of labelled pages. One linear scan finds the region with the
-largest sum. Parts that are marked as something else, such as a sidebar, are left out of it.
+largest sum. Elements that are something else by their tag, such as a nav, are left out of it.
+
+Words like "sidebar" in a class or id only lower the score of the words inside, as such names also
+mark whole pages ("has-sidebar") and topics ("related-work"). How much is learnt from the labelled
+pages for each tag and name; text is left out only if they mostly show it outside the main text.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ _TOKEN = re.compile(
     |<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:"[^"<>]*"|'[^'<>]*'|[^>])*)>""",
     re.S | re.X | re.I,
 )
-_CUE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 #: Tags inside a line of text; all others end a block.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -32,7 +36,8 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _HOLDERS = frozenset("div section ul ol table td p".split())
 _MAIN_TAGS = frozenset(("article", "main"))
 _OTHER_TAGS = frozenset("nav footer aside form menu dialog button header".split())
-#: Words in a tag's class, id or role that mark something other than the main text.
+_OTHER_ROLES = frozenset("banner menu navigation search".split())
+#: Words in a class or id that may mark something other than the main text.
 _OTHER_CUES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices popup promo "
@@ -40,76 +45,111 @@ _OTHER_CUES = frozenset(
 )
 #: Score of a tag that labelled pages did not show.
 _UNSEEN = -0.3
+#: What a name made up of cue words takes from each word inside, if labelled pages did not show it.
+_UNSEEN_CUE = -0.9
+#: So many words inside and outside the main text are added to what labelled pages show of a name.
+_DOUBT = 5
 
 
-def _kind(tag: str, attributes: str) -> str:
-    """'main', 'other' or '' for an opening tag."""
+def _kind(tag: str, attributes: str) -> tuple[str, tuple[str, ...]]:
+    """'main', 'other' or '' for an opening tag, and its names with cue words as 'tag.name', without numbers."""
     if tag in _MAIN_TAGS:
-        return "main"
+        return "main", ()
     if tag in _OTHER_TAGS:
-        return "other"
-    if attributes:
-        cues = " ".join("".join(found) for found in _CUE.findall(attributes)).lower()
-        if cues and not _OTHER_CUES.isdisjoint(_WORD.findall(cues)):
-            return "other"
-    return ""
+        return "other", ()
+    if not attributes or tag in ("html", "body"):
+        return "", ()
+    names = []
+    for key, *values in _NAMES.findall(attributes):
+        found = "".join(values).lower().split()
+        if key.lower() != "role":
+            words = map(_WORD.findall, found)
+            names += [f"{tag}.{'-'.join(name)}" for name in words if not _OTHER_CUES.isdisjoint(name)]
+        elif not _OTHER_ROLES.isdisjoint(found):
+            return "other", ()
+    return "", tuple(names)
+
+
+def _cue_score(name: str, scores: dict[str, float]) -> float:
+    """What a 'tag.name' takes from each word inside; an unknown name counts by its share of cue words."""
+    if name in scores:
+        return scores[name]
+    words = _WORD.findall(name.partition(".")[2])
+    return _UNSEEN_CUE * sum(word in _OTHER_CUES for word in words) / len(words)
 
 
 def pieces(html: str):
-    """Yield (tag, text, place): what follows a tag, and 'main', 'other', 'aside' or '' for where.
+    """Yield (tag, text, place, cues): what follows a tag, and 'main', 'other', 'aside' or '' for where.
 
-    'aside' is something else within the main text. An open tag that is never closed ends with
+    'aside' is something else within the main text. ``cues`` are the names with cue words of the
+    elements around it, up to the nearest main element. An open tag that is never closed ends with
     the tag around it.
     """
-    open_tags: list[tuple[str, str]] = []
-    place, tag, at = "", "", 0
-
-    def inside() -> str:
-        kinds = [kind for _, kind in open_tags if kind]
-        return "" if not kinds else kinds[-1] if kinds[-1] == "main" or "main" not in kinds else "aside"
+    open_tags: list[tuple[str, str, tuple[str, ...]]] = []
+    place, cues, tag, at = "", (), "", 0
+
+    def inside() -> tuple[str, tuple[str, ...]]:
+        kinds, names = [], []
+        for _, kind, marks in open_tags:
+            if kind:
+                kinds.append(kind)
+            if kind == "main":
+                names.clear()
+            names += marks
+        place = "" if not kinds else kinds[-1] if kinds[-1] == "main" or "main" not in kinds else "aside"
+        return place, tuple(names)
 
     for token in _TOKEN.finditer(html):
         if token.start() > at:
-            yield tag, html[at : token.start()], place
+            yield tag, html[at : token.start()], place, cues
             tag = ""
         at = token.end()
         name = (token["tag"] or "").lower()
         if not name:
             continue
-        yield name, "", place
+        yield name, "", place, cues
         tag = name
         if name in _EMPTY:
             continue
-        among = any(name == other for other, _ in open_tags)
+        among = any(name == other for other, *_ in open_tags)
         if not token["end"]:
-            kind = _kind(name, token["attributes"])
+            kind, marks = _kind(name, token["attributes"])
             if kind == "other" and name == "header" and place == "main":
                 kind = ""
-            if kind or among or name in _HOLDERS:
-                open_tags.append((name, kind))
+            if kind or marks or among or name in _HOLDERS:
+                open_tags.append((name, kind, marks))
         elif among and name in _INLINE:
             # Blocks opened since stay open.
-            del open_tags[max(k for k, (other, _) in enumerate(open_tags) if other == name)]
+            del open_tags[max(k for k, (other, *_) in enumerate(open_tags) if other == name)]
         elif among:
             while open_tags.pop()[0] != name:
                 pass
-        place = inside()
+        place, cues = inside()
     if at < len(html):
-        yield tag, html[at:], place
+        yield tag, html[at:], place, cues
 
 
 def tag_scores(pages: Iterable[str]) -> dict[str, float]:
     """Scores of tags from pages that label their main text with an article or main element.
 
-    A tag costs up to one word and a half, by its share outside the main text.
+    A tag costs up to one word and a half, by its share outside the main text. A name with cue words,
+    as 'tag.name', takes up to 2 from each word inside, by the share of such words outside.
     """
     within, total = Counter(), Counter()
     for html in pages:
-        for tag, text, place in pieces(html or ""):
+        for tag, text, place, cues in pieces(html or ""):
             if tag and not text:
                 total[tag] += 1
                 within[tag] += place == "main"
-    return {tag: -0.05 - 1.45 * (1 - within[tag] / n) for tag, n in total.items()}
+            elif cues:
+                n = len(text.split())
+                for name in set(cues):
+                    total[name] += n
+                    within[name] += n * (place == "main")
+    return {
+        key: -2 * (1 - (within[key] + _DOUBT) / (n + 2 * _DOUBT)) if "." in key else -0.05 - 1.45 * (1 - within[key] / n)
+        for key, n in total.items()
+    }
 
 
 def main_text(html: str | None, scores: dict[str, float]) -> str:
@@ -119,11 +159,14 @@ def main_text(html: str | None, scores: dict[str, float]) -> str:
     """
     best = total = 0.0
     first, found, parts = 0, (0, 0), []
-    for tag, text, place in pieces(html or ""):
+    for tag, text, place, cues in pieces(html or ""):
         if text:
             text = unescape(text)
-            score = len(text.split()) * {"main": 1.0, "": 1.0, "aside": 0.0, "other": -1.0}[place]
-            parts.append(text if place in ("main", "") else " ")
+            worth = {"main": 1.0, "": 1.0, "aside": 0.0, "other": -1.0}[place]
+            if cues and worth > 0:
+                worth += min(_cue_score(name, scores) for name in cues)
+            score = len(text.split()) * worth
+            parts.append(text if worth > 0 else " ")
         else:
             score = 0.0 if place == "aside" else -0.05 if place == "main" else scores.get(tag, _UNSEEN)
             parts.append("" if tag in _INLINE else " ")

@@ -217,3 +217,19 @@ def test_text_after_a_marked_link_is_kept():
         "<ul><li>five <a class='share'>-</a> six<li>seven</ul></article>"
     )
     assert main_text.main_text(page, scores).replace("- ", "") == "One two three four five six seven"
+
+
+def test_cue_words_do_not_exclude_whole_texts():
+    labelled = "<nav><a>x</a></nav><div class='ad'>buy this now</div><article><h2>y</h2><p>z</p></article>"
+    scores = main_text.tag_scores([labelled] * 9)
+    words = "these are the words of a page that has no article element"
+    for page in (
+        f"<html class='no-ads'><body class='has-sidebar'><div><p>{words}</p></div></body></html>",
+        f"<body id='search'><p>{words}</p><div class='ad'>buy it</div></body>",
+        f"<body><a href='#t'>Skip</a><div class='widget'><p>{words}</p></div><nav>a b c</nav></body>",
+        f"<article><p>these are</p><div class='ad'>buy it</div><section id='related-work'>{words[10:]}</section></article>",
+        f"<article><h2 id='search-and-rescue'>these</h2><section id='ad'>{words[6:]}</section></article>",
+    ):
+        assert main_text.main_text(page, scores).removeprefix("Skip ") == words
+    comments = "<div class='comments'>" + "<div><p><a>Me</a></p><p>I like it</p></div>" * 5 + "</div>"
+    assert main_text.main_text(f"<div><p>{words}</p></div>{comments}", scores) == words
