@@ -20,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A head needs no part here, as its end tag may be left out: all text in it lies in the raw tags.
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|iframe|textarea|select|svg|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>script|style|noscript|template|iframe|textarea|select|title|svg)(?=[\s/>])(?![^>]*/>)[^>]*>
+        (?:.*?</(?P=raw)\s*>|.*?(?=</head\s*>|<body[\s>])|.*)
     |<[!?][^>]*>
     |<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:"[^"<>]*"|'[^'<>]*'|[^>])*)>""",
     re.S | re.X | re.I,
@@ -31,7 +33,11 @@ _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _WORD = re.compile(r"[a-z]+")
 #: Tags inside a line of text; all others end a block.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-_EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags without content. The last row has content only as raw tags, which are read at once.
+_EMPTY = frozenset(
+    "area base br col embed hr img input link meta param source track wbr "
+    "iframe noscript script select style svg template textarea title".split()
+)
 #: Tags whose end also ends what was left open in them.
 _HOLDERS = frozenset("div section ul ol table td p".split())
 _MAIN_TAGS = frozenset(("article", "main"))
@@ -85,19 +91,19 @@ def pieces(html: str):
     elements around it, up to the nearest main element. An open tag that is never closed ends with
     the tag around it.
     """
-    open_tags: list[tuple[str, str, tuple[str, ...]]] = []
+    # Name, kind, names with cue words, and the place and cues inside.
+    open_tags: list[tuple[str, str, tuple[str, ...], str, tuple[str, ...]]] = []
+    n_open = Counter()
     place, cues, tag, at = "", (), "", 0
 
-    def inside() -> tuple[str, tuple[str, ...]]:
-        kinds, names = [], []
-        for _, kind, marks in open_tags:
-            if kind:
-                kinds.append(kind)
-            if kind == "main":
-                names.clear()
-            names += marks
-        place = "" if not kinds else kinds[-1] if kinds[-1] == "main" or "main" not in kinds else "aside"
-        return place, tuple(names)
+    def put(name: str, kind: str, marks: tuple[str, ...]) -> None:
+        place, cues = open_tags[-1][3:] if open_tags else ("", ())
+        if kind == "main":
+            place, cues = "main", ()
+        elif kind:
+            place = "aside" if place in ("main", "aside") else "other"
+        cues += tuple(mark for mark in marks if mark not in cues)
+        open_tags.append((name, kind, marks, place, cues))
 
     for token in _TOKEN.finditer(html):
         if token.start() > at:
@@ -111,20 +117,25 @@ def pieces(html: str):
         tag = name
         if name in _EMPTY:
             continue
-        among = any(name == other for other, *_ in open_tags)
         if not token["end"]:
             kind, marks = _kind(name, token["attributes"])
             if kind == "other" and name == "header" and place == "main":
                 kind = ""
-            if kind or marks or among or name in _HOLDERS:
-                open_tags.append((name, kind, marks))
-        elif among and name in _INLINE:
-            # Blocks opened since stay open.
-            del open_tags[max(k for k, (other, *_) in enumerate(open_tags) if other == name)]
-        elif among:
-            while open_tags.pop()[0] != name:
-                pass
-        place, cues = inside()
+            if kind or marks or n_open[name] or name in _HOLDERS:
+                put(name, kind, marks)
+                n_open[name] += 1
+        elif n_open[name]:
+            above = []
+            while open_tags[-1][0] != name:
+                above.append(open_tags.pop())
+            open_tags.pop()
+            n_open[name] -= 1
+            for other, kind, marks, *_ in reversed(above):
+                if name in _INLINE:  # Blocks opened since stay open.
+                    put(other, kind, marks)
+                else:
+                    n_open[other] -= 1
+        place, cues = open_tags[-1][3:] if open_tags else ("", ())
     if at < len(html):
         yield tag, html[at:], place, cues
 

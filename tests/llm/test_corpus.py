@@ -233,3 +233,16 @@ def test_cue_words_do_not_exclude_whole_texts():
         assert main_text.main_text(page, scores).removeprefix("Skip ") == words
     comments = "<div class='comments'>" + "<div><p><a>Me</a></p><p>I like it</p></div>" * 5 + "</div>"
     assert main_text.main_text(f"<div><p>{words}</p></div>{comments}", scores) == words
+
+
+def test_open_heads_and_empty_drawings():
+    scores = main_text.tag_scores(["<nav><a>x</a></nav><article><h2>y</h2><p>z</p></article>"])
+    head = "<html><head><meta charset=utf-8><title>no</title><style>p{}</style><script>no()</script><link href=x>"
+    for page in (
+        f"{head}<body><p>one two three",
+        f"{head}<p>one two three",
+        "<head><script src='x'/><title>no</head><body>one two three<script>no()</script>",
+        f"{head}</head><body><p>one <svg class='share' width='1'/>two <svg><text>no</text></svg>three</p>",
+        "<article>one <svg/>two <svg-icon name='x'></svg-icon>three</article>",
+    ):
+        assert main_text.main_text(page, scores) == "one two three"
