@@ -17,10 +17,8 @@ from __future__ import annotations
 
 import posixpath
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from invlint.functions.parsing import lenient_real
 from invlint.plans import feed
@@ -174,49 +172,52 @@ def change_counts_windowed(spark: SparkSession, store: str) -> DataFrame:
     return _latest_rows(read_stored(spark, store, table), ["entity", "window_start"])
 
 
-LATE_OUTPUT = "seq long, entity string, record_id string, changed_at timestamp, newest_seen_at timestamp, lateness_seconds long"
-LATE_STATE = "max_seq long, newest_at timestamp"
+LATE_COLUMNS = ("seq", "entity", "record_id", "changed_at", "newest_seen_at", "lateness_seconds")
+#: A record's changes are compared within ranges of 2 ** SEQ_BITS seqs, so a busy record is many small groups.
+SEQ_BITS = 10
 
 
-def _flag_late(key, batches, state):
-    """Per record: walk its new changes in seq order against the newest changed_at seen so far."""
-    if state.exists:
-        max_seq, newest = state.get
-        newest = pd.Timestamp(newest)
-    else:
-        max_seq, newest = None, None
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    if max_seq is not None:
-        rows = rows[rows["seq"] > max_seq]
-    out = []
-    for seq, changed_at in zip(rows["seq"], rows["changed_at"]):
-        if newest is not None and changed_at < newest:
-            lateness = int((newest - changed_at).total_seconds())
-            out.append((seq, key[0], key[1], changed_at, newest, lateness))
-        newest = changed_at if newest is None or changed_at > newest else newest
-        max_seq = seq
-    if max_seq is not None:
-        state.update((int(max_seq), newest.to_pydatetime()))
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "entity", "record_id", "changed_at", "newest_seen_at", "lateness_seconds"])
+def _late(changes: DataFrame) -> DataFrame:
+    """Changes older than the newest change of the same record that is before them in seq order.
+
+    The newest change before each range of seqs leads the range as a row without seq.
+    """
+    record = ("entity", "record_id")
+    ranged = changes.select("seq", *record, "changed_at", F.shiftright("seq", SEQ_BITS).alias("range"))
+    earlier = Window.partitionBy(*record).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    newest = ranged.groupBy(*record, "range").agg(F.max("changed_at").alias("changed_at"))
+    leads = newest.select(
+        F.lit(None).cast("long").alias("seq"), *record, F.max("changed_at").over(earlier).alias("changed_at"), "range"
+    )
+    before = Window.partitionBy(*record, "range").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    seen = ranged.unionByName(leads).withColumn("newest_seen_at", F.max("changed_at").over(before))
+    micros = F.unix_micros("newest_seen_at") - F.unix_micros("changed_at")
+    late = seen.where(F.col("seq").isNotNull() & (F.col("changed_at") < F.col("newest_seen_at")))
+    return late.withColumn("lateness_seconds", F.floor(micros / 1_000_000)).select(*LATE_COLUMNS)
 
 
 def late_changes(spark: SparkSession, store: str) -> DataFrame:
-    """Changes that arrive after a newer change of the same record; appended to a stored table.
+    """Changes that are older than a change of the same record with a lower seq.
 
-    Per-record state (greatest seq and newest changed_at seen) lives in the checkpoint, so a
-    restart continues the comparison. A seq not above the record's greatest seen is a copy.
+    A batch may bring changes with lower seqs than known ones, which can make those late. So each
+    batch judges all stored changes of its records again and writes the late ones to its own
+    folder of an upsert log; the result takes the last row written for each seq.
     """
-    flagged = (
-        distinct_change_stream(spark, store)
-        .select("seq", "entity", "record_id", "changed_at")
-        .groupBy("entity", "record_id")
-        .applyInPandasWithState(_flag_late, LATE_OUTPUT, LATE_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    name = "late_changes"
-    writer = flagged.writeStream.format("parquet").outputMode("append").option("path", table_path(store, name))
-    _run(writer, name, store)
-    return read_stored(spark, store, name)
+    table = "late_changes_log"
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        changes = batch
+        if batch_id:
+            stored = batch.sparkSession.read.schema(ddl(FEED_COLUMNS)).option("recursiveFileLookup", True)
+            touched = batch.select(F.col("entity").alias("of"), F.col("record_id").alias("id")).distinct()
+            same = F.col("entity").eqNullSafe(F.col("of")) & F.col("record_id").eqNullSafe(F.col("id"))
+            changes = stored.parquet(table_path(store, DEDUP_TABLE)).join(touched, same, "left_semi")
+        _write_batch(_late(changes), store, table, batch_id)
+
+    changes = distinct_change_stream(spark, store)
+    _start_log(spark, _late(spark.createDataFrame([], changes.schema)).schema, store, table)
+    _run(changes.writeStream.foreachBatch(judge), table, store)
+    return _latest_rows(read_stored(spark, store, table), ["seq"]).select(*LATE_COLUMNS)
 
 
 def merge_stream(spark: SparkSession, store: str, base: DataFrame, entity: str = "inventory_lines") -> DataFrame:

@@ -167,3 +167,18 @@ def test_late_changes_survive_dedup(spark, tmp_path):
         changes.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
         table = feed_stream.dedup_feed(spark, str(tmp_path / "feed"), str(tmp_path / "store"))
     assert sorted(r.seq for r in table.collect()) == [1, 2, 3, 4]
+
+
+def test_changes_with_lower_seqs_in_later_runs(spark, tmp_path):
+    """Made-up changes: later runs bring lower seqs, which are late or make known changes late."""
+    deliveries = [[(5000, 10), (9000, 12)], [(4000, 11), (6000, 9)], [(1, 20), (9001, 21)]]
+    for rows in deliveries:
+        values = ", ".join(f"({seq}L, timestamp'2026-06-{day:02d} 00:00:00')" for seq, day in rows)
+        changes = spark.sql(f"SELECT seq, 'products' entity, 'r' record_id, 'delete' op, at changed_at, string(null) payload FROM VALUES {values} t(seq, at)")
+        changes.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        feed_stream.dedup_feed(spark, str(tmp_path / "feed"), str(tmp_path / "store"))
+        late = feed_stream.late_changes(spark, str(tmp_path / "store"))
+        got = sorted((r.seq, r.newest_seen_at.day, r.lateness_seconds // 86400) for r in late.collect())
+        if rows == deliveries[1]:
+            assert got == [(5000, 11, 1), (6000, 11, 2)]
+    assert got == [(4000, 20, 9), (5000, 20, 10), (6000, 20, 11), (9000, 20, 8)]
