@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from invlint.llm import decontamination, jaccard, main_text, mixing, quality, repeats, repetition, sharding, token_counts, token_files
+from invlint.llm import collocations, decontamination, jaccard, main_text, mixing, packing, quality, repeats, repetition
+from invlint.llm import sharding, token_counts, token_files
 from invlint.sources.store import cut_lineage, scratch_path
 
 
@@ -120,3 +121,19 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without 100-byte strings that started earlier in the corpus."""
     cut = repeats.cut_repeats(spark, table(spark, root, "documents"))
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that most outdo the chance of their parts."""
+    return collocations.top_collocations(spark, table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of every document lie in sequences of up to 4,096, as read back from their files."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(table(spark, root, "documents"), model, end_id=2)
+    stored = packing.write_sequences(spark, packed, scratch_path(spark))
+    return stored.select(
+        F.col("id").alias("doc_id"), "start", F.col("length").cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"),
+    )
