@@ -26,8 +26,8 @@ from invlint.sources.store import cut_lineage
 _PIECE_ENDS = tb.byte_set(b".,;:!?\n\v\f\r")
 _NO_WORD = _PIECE_ENDS | tb.byte_set(b" \t")
 #: Words of text in a shard, and phrases whose counts one task sums.
-_SHARD_WORDS = 4_000_000
-_BUCKET_PHRASES = 4_000_000
+_SHARD_WORDS = 2_500_000
+_BUCKET_PHRASES = 1_000_000
 
 _SHARDS = "shard string, lang string, word string, place bigint, n bigint, text binary"
 _FOUND = "shard string, bucket bigint, phrase binary, n binary, first binary, rest binary, at binary"

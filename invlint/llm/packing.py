@@ -7,7 +7,7 @@ length are stored together, so batches need no padding and no mask between docum
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,28 +22,25 @@ from invlint.sources.store import shuffles_freed
 
 _PIECES = "id bigint, start bigint, doc_tokens bigint, length int, ids binary"
 #: Words whose tokens are remembered in a task.
-_MEMORY = 1_000_000
-_LETTERS_THEN_MARKS = re.compile(r"([A-Za-z]+)([.,;:!?]+)", re.ASCII)
+_MEMORY = 1_500_000
+_LETTERS = tb.byte_set(bytes(range(65, 91)) + bytes(range(97, 123)))
+_MARKS = tb.byte_set(b".,;:!?")
 
 
 class WordTokens:
     """Encodes texts word by word, each distinct word once.
 
     That is right for tokenizers that drop white space and never join what it separates. Whether one
-    does so, and whether it also keeps letters apart from marks and ignores case, is tried out on a few
-    words; texts of other tokenizers are encoded whole.
+    does so, and whether it also keeps letters apart from marks and ignores their case, is tried out on
+    a few words; texts of other tokenizers are encoded whole.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        self.model = self.tokenizer.model
         self.by_word = self._same("It is, word\n \tby Word", ["It", "is,", "word", "by", "Word"]) and not self._ids([" "])[0]
-        self.by_part = self._same("Hello?! wORDs.", ["hello", "?!", "words", "."])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)
+        self.by_part = self._same("Hello?! wORDs.", ["hello", "?!", "words", "."]) and self._plain("words") == self._ids(["words"])[0]
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -51,29 +48,19 @@ class WordTokens:
     def _same(self, text: str, parts: list[str]) -> bool:
         return self._ids([text])[0] == sum(self._ids(parts), [])
 
+    def _plain(self, word: str) -> list[int]:
+        """The tokens of a word that needs no preparation, which is faster."""
+        return [token.id for token in self.model.tokenize(word)]
+
     def _learn(self, words: list[str]) -> None:
-        split = [_LETTERS_THEN_MARKS.fullmatch(w) if self.by_part else None for w in words]
-        parts = {w: (m[1].lower(), m[2]) if m else (w,) for w, m in zip(words, split)}
-        fresh = list({p for of in parts.values() for p in of if p not in self.known})
-        found = dict(zip(fresh, self._ids(fresh)))
-        for word, of in parts.items():
-            if len(of) > 1:
-                found[word] = sum((found[p] if p in found else self._of(p) for p in of), [])
-        size = len(self.known)
-        lengths = np.fromiter(map(len, found.values()), np.int64, len(found))
-        end = self.ends[size - 1] if size else 0
-        flat = np.fromiter((i for ids in found.values() for i in ids), np.uint32, int(lengths.sum()))
-        while len(self.ends) < size + len(found):
-            self.ends = np.append(self.ends, np.zeros_like(self.ends))
-        while len(self.ids) < end + len(flat):
-            self.ids = np.append(self.ids, np.zeros_like(self.ids))
-        self.ids[end : end + len(flat)] = flat
-        self.ends[size : size + len(found)] = end + np.cumsum(lengths)
-        self.known.update(zip(found, range(size, size + len(found))))
-
-    def _of(self, word: str) -> list[int]:
-        k = self.known[word]
-        return self.ids[self.ends[k - 1] if k else 0 : self.ends[k]].tolist()
+        if len(self.known) > _MEMORY:
+            self.known.clear()
+        fresh = [w for w in words if w not in self.known]
+        plain = [self.by_part and w.isascii() and w.isalpha() for w in fresh]
+        other = iter(self._ids([w for w, p in zip(fresh, plain) if not p]))
+        for word, p in zip(fresh, plain):
+            ids = self._plain(word.lower()) if p else next(other)
+            self.known[word] = array("I", ids).tobytes()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of texts given as bytes with offsets, and how many each text has."""
@@ -81,18 +68,27 @@ class WordTokens:
             ids = self._ids([data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])])
             return np.array(sum(ids, []), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
         inside = ~tb.WHITE_SPACE[data]
-        starts, stops, row = tb.spans(inside, offsets)
+        starts, stops, _ = tb.spans(inside, offsets)
+        if self.by_part:
+            marks = np.flatnonzero(_LETTERS[data[:-1]] & _MARKS[data[1:]]) + 1
+            starts, stops = (_merged(edges, marks, len(data)) for edges in (starts, stops))
         bounds = np.append(0, np.cumsum(stops - starts)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[inside])).dictionary_encode()
-        names = words.dictionary.to_pylist()
-        if len(self.known) > _MEMORY:
-            self._forget()
-        self._learn([w for w in names if w not in self.known])
-        word = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[words.indices.to_numpy()]
-        begin = np.where(word > 0, self.ends[word - 1], 0)
-        n = self.ends[word] - begin
-        tokens = self.ids[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        return tokens, tb.totals(n, np.searchsorted(row, np.arange(len(offsets))))
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(names)
+        tokens = pa.array([self.known[w] for w in names], pa.binary()).take(words.indices)
+        if not len(tokens):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        ends = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1) // 4
+        ids = np.frombuffer(tokens.buffers()[2], np.uint32, int(ends[-1]))
+        return ids, np.diff(ends[np.searchsorted(starts, offsets)]).astype(np.int64)
+
+
+def _merged(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """The numbers up to ``size`` that are in either array, in order."""
+    found = np.zeros(size + 1, dtype=bool)
+    found[a] = found[b] = True
+    return np.flatnonzero(found)
 
 
 @lru_cache(maxsize=1)
