@@ -26,18 +26,27 @@ from invlint.sources.store import cut_lineage
 _PIECE_ENDS = tb.byte_set(b".,;:!?\n\v\f\r")
 _NO_WORD = _PIECE_ENDS | tb.byte_set(b" \t")
 #: Words of text in a shard, and phrases whose counts one task sums.
-_SHARD_WORDS = 2_500_000
+_SHARD_WORDS = 1_250_000
 _BUCKET_PHRASES = 1_000_000
 
-_SHARDS = "shard string, lang string, word string, place bigint, n bigint, text binary"
+_SHARDS = "shard string, names array<string>, sizes array<bigint>, langs binary, words binary, n binary, text binary"
+_WORDS = "shard string, bucket bigint, names array<string>, langs binary, words binary, n binary, phrase binary, at binary"
 _FOUND = "shard string, bucket bigint, phrase binary, n binary, first binary, rest binary, at binary"
-_FOUND_SCHEMA = pa.schema([("shard", pa.string()), ("bucket", pa.int64())] + [(c, pa.binary()) for c in ("phrase", "n", "first", "rest", "at")])
+
+
+def _schema(ddl: str) -> pa.Schema:
+    kinds = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
+    kinds |= {"array<string>": pa.list_(pa.string()), "array<bigint>": pa.list_(pa.int64())}
+    return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in ddl.split(", "))])
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers in as few bytes each as the largest needs; the first byte says how many."""
+    """Non-negative integers in as few bytes each as the largest needs; the first byte says how many.
+
+    All lowest bytes come first, then all next ones, as the higher ones repeat and so compress well.
+    """
     width = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
-    return bytes([width]) + values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    return bytes([width]) + values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpack(data: bytes | None) -> np.ndarray:
@@ -45,10 +54,24 @@ def unpack(data: bytes | None) -> np.ndarray:
     if not data:
         return np.zeros(0, np.int64)
     wide = np.zeros(((len(data) - 1) // data[0], 8), np.uint8)
-    wide[:, : data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, data[0])
+    wide[:, : data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1).T
     return wide.view("<i8").ravel().astype(np.int64)
 
 
+def join_words(words: pa.StringArray) -> bytes:
+    """Words, which hold no line breaks, each followed by one."""
+    data, offsets = tb.whole(words)
+    return np.insert(data, offsets[1:], 10).tobytes()
+
+
+def split_words(data: bytes) -> pa.StringArray:
+    """The words that ``join_words`` wrote."""
+    letters = np.frombuffer(data, np.uint8)
+    ends = np.flatnonzero(letters == 10)
+    bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+    return pa.StringArray.from_buffers(len(ends), pa.py_buffer(bounds), pa.py_buffer(letters[letters != 10]))
+
+
 def stable_order(values: np.ndarray) -> np.ndarray:
     """The order that sorts non-negative integers, ties by position, digit by digit of 16 bits."""
     order = np.argsort((values & 0xFFFF).astype(np.uint16), kind="stable")
@@ -88,11 +111,9 @@ def extend(before: np.ndarray, phrase: np.ndarray, at: np.ndarray, n: np.ndarray
 
 
 def _cut_shards(shard_words: int):
-    """Shards of (lang, text) rows: a row with the text as word numbers, and one for each distinct word."""
+    """Makes shards of (lang, text) rows: the text as word numbers, and the distinct words with their counts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"shard": pa.string(), "lang": pa.string(), "word": pa.string(), "place": pa.int64(), "n": pa.int64(), "text": pa.binary()}
-        schema = pa.schema(list(kinds.items()))
         words: list[pa.Array] = []
         langs: list[np.ndarray] = []
         ends: list[np.ndarray] = []
@@ -100,22 +121,23 @@ def _cut_shards(shard_words: int):
 
         def close() -> pa.RecordBatch:
             coded = pa.concat_arrays(words).dictionary_encode()
-            size = len(coded.dictionary)
-            used, text, n = np.unique(
-                np.concatenate(langs) * size + coded.indices.to_numpy(), return_inverse=True, return_counts=True
-            )
+            lang, size = np.concatenate(langs), len(coded.dictionary)
+            used, text, n = np.unique(lang * size + coded.indices.to_numpy(), return_inverse=True, return_counts=True)
             piece_ends = np.concatenate(ends)
             out = np.zeros(len(text) + int(piece_ends.sum()), np.int64)
             out[np.arange(len(text)) + np.cumsum(piece_ends) - piece_ends] = text + 1
-            of = pa.array(list(names)).take(pa.array(used // size))
-            columns = [of, coded.dictionary.take(pa.array(used % size)), pa.array(np.arange(len(used)) + 1), pa.array(n)]
-            whole = [pa.array([None], kind) for kind in (pa.string(), pa.string(), pa.int64(), pa.int64())]
-            columns = [pa.concat_arrays(both) for both in zip(whole, columns)]
-            shard = pa.array([uuid.uuid4().hex]).take(pa.array(np.zeros(len(used) + 1, np.int64)))
-            packed = pa.concat_arrays([pa.array([pack(out)]), pa.nulls(len(used), pa.binary())])
+            row = {
+                "shard": uuid.uuid4().hex,
+                "names": list(names),
+                "sizes": np.bincount(lang, minlength=len(names)).tolist(),
+                "langs": pack(used // size),
+                "words": join_words(coded.dictionary.take(pa.array(used % size))),
+                "n": pack(n),
+                "text": pack(out),
+            }
             for part in (words, langs, ends):
                 part.clear()
-            return pa.RecordBatch.from_arrays([shard, *columns, packed], schema=schema)
+            return pa.RecordBatch.from_pylist([row], _schema(_SHARDS))
 
         for batch in batches:
             of = np.array([names.setdefault(name, len(names)) for name in batch.column(0).to_pylist()], np.int64)
@@ -140,16 +162,78 @@ def _cut_shards(shard_words: int):
     return cut
 
 
+def _runs(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(bucket, the places that hold it, in order) for each bucket that occurs."""
+    order = stable_order(bucket)
+    bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        yield int(bucket[order[low]]), order[low:high]
+
+
+def _deal_words(buckets: int):
+    """Deals the distinct words of shards into buckets, equal words of all shards into the same one."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            words, langs, n = split_words(row["words"]), unpack(row["langs"]), unpack(row["n"])
+            data, offsets = tb.whole(words)
+            hashed = tb.hash_spans(data, offsets[:-1], offsets[1:])
+            for bucket, some in _runs((hashed % np.uint64(buckets)).astype(np.int64)):
+                packed = {"langs": pack(langs[some]), "words": join_words(words.take(pa.array(some))), "n": pack(n[some]), "at": pack(some)}
+                dealt = {"shard": row["shard"], "bucket": bucket, "names": row["names"], **packed}
+                yield pa.RecordBatch.from_pylist([dealt], _schema(_WORDS))
+
+    return deal
+
+
+def _told(shards: list[str], sizes: list[int], phrase: np.ndarray, n: np.ndarray, at: np.ndarray) -> Iterator[dict]:
+    """For each shard what it said of phrases that have a number, with those numbers."""
+    bounds = np.append(0, np.cumsum(sizes))
+    for shard, low, high in zip(shards, bounds[:-1], bounds[1:]):
+        some = low + np.flatnonzero(phrase[low:high] >= 0)
+        if len(some):
+            yield {"shard": shard, "phrase": pack(phrase[some]), "n": pack(n[some]), "at": pack(at[some])}
+
+
+def _sum_words(least: int, buckets: int):
+    """Sums a bucket's words over all shards, numbers the frequent ones and tells the shards."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        n, at = ([unpack(x) for x in rows[c].to_pylist()] for c in ("n", "at"))
+        sizes = list(map(len, n))
+        n, at = np.concatenate(n), np.concatenate(at)
+        names: dict[str, int] = {}
+        langs = []
+        for of, lang in zip(rows["names"].to_pylist(), rows["langs"].to_pylist()):
+            langs.append(np.array([names.setdefault(name, len(names)) for name in of])[unpack(lang)])
+        coded = pa.concat_arrays([split_words(x) for x in rows["words"].to_pylist()]).dictionary_encode()
+        size = len(coded.dictionary)
+        used, word = np.unique(np.concatenate(langs) * size + coded.indices.to_numpy(), return_inverse=True)
+        total = np.zeros(len(used), np.int64)
+        np.add.at(total, word, n)
+        kept = total >= least
+        number = (np.cumsum(kept) - 1) * buckets + rows["bucket"][0].as_py()
+        words = join_words(coded.dictionary.take(pa.array(used[kept] % size)))
+        whole = {"names": list(names), "langs": pack(used[kept] // size), "words": words, "n": pack(total[kept]), "phrase": pack(number[kept])}
+        told = _told(rows["shard"].to_pylist(), sizes, np.where(kept, number, -1)[word], n, at)
+        return pa.Table.from_pylist([whole, *told] if kept.any() else [], _schema(_WORDS))
+
+    return add
+
+
+def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        lang = pa.array(row["names"]).take(pa.array(unpack(row["langs"])))
+        columns = [pa.array(unpack(row["phrase"])), lang, split_words(row["words"]), pa.array(unpack(row["n"]))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "lang", "word", "n"])
+
+
 def _found(shard: str, first: np.ndarray, rest: np.ndarray, at: np.ndarray, n: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """A shard's phrases dealt into buckets, equal phrases of all shards into the same one."""
     mixed = tb.mix(tb.mix(first.astype(np.uint64)) + rest.astype(np.uint64))
-    bucket = (mixed % np.uint64(buckets)).astype(np.int64)
-    order = stable_order(bucket)
-    bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)) if len(order) else [0]
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        some = order[low:high]
+    for bucket, some in _runs((mixed % np.uint64(buckets)).astype(np.int64)):
         packed = {"n": pack(n[some]), "first": pack(first[some]), "rest": pack(rest[some]), "at": pack(at[some])}
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "bucket": int(bucket[some[0]]), **packed}], _FOUND_SCHEMA)
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "bucket": bucket, **packed}], _schema(_FOUND))
 
 
 def _index_shard(depth: int, buckets: int):
@@ -157,20 +241,20 @@ def _index_shard(depth: int, buckets: int):
 
     def build(texts: pa.Table, known: pa.Table) -> pa.Table:
         if not texts.num_rows or not known.num_rows:
-            return _FOUND_SCHEMA.empty_table()
+            return _schema(_FOUND).empty_table()
         text = unpack(texts["text"][0].as_py())
-        frequent = np.sort(known["place"].to_numpy())
+        place, phrase = (np.concatenate([unpack(x) for x in known[c].to_pylist()]) for c in ("at", "phrase"))
+        frequent = np.sort(place) + 1
         number = np.zeros(int(text.max()) + 1, np.int64)
         number[frequent] = np.arange(len(frequent)) + 1
         text = np.append(number[text], 0)
         text = text[(text > 0) | (np.roll(text, 1) > 0)]
         before = transform(text, depth)
         n = np.bincount(text, minlength=len(frequent) + 1)
-        phrase = known["id"].to_numpy()[np.argsort(known["place"].to_numpy())]
         shard = texts["shard"][0].as_py()
         index = {"shard": shard, "phrase": pack(before)}
-        batches = _found(shard, *extend(before, phrase, np.cumsum(n)[:-1], n[1:]), buckets)
-        return pa.Table.from_batches([pa.RecordBatch.from_pylist([index], _FOUND_SCHEMA), *batches])
+        batches = _found(shard, *extend(before, phrase[np.argsort(place)], np.cumsum(n)[:-1], n[1:]), buckets)
+        return pa.Table.from_batches([pa.RecordBatch.from_pylist([index], _schema(_FOUND)), *batches])
 
     return build
 
@@ -180,10 +264,10 @@ def _extend_shard(buckets: int):
 
     def lengthen(index: pa.Table, known: pa.Table) -> pa.Table:
         if not index.num_rows or not known.num_rows:
-            return _FOUND_SCHEMA.empty_table()
+            return _schema(_FOUND).empty_table()
         phrase, at, n = (np.concatenate([unpack(x) for x in known[c].to_pylist()]) for c in ("phrase", "at", "n"))
         batches = _found(index["shard"][0].as_py(), *extend(unpack(index["phrase"][0].as_py()), phrase, at, n), buckets)
-        return pa.Table.from_batches(batches, _FOUND_SCHEMA)
+        return pa.Table.from_batches(batches, _schema(_FOUND))
 
     return lengthen
 
@@ -193,7 +277,7 @@ def _sum_bucket(least: int, buckets: int):
 
     def add(rows: pa.Table) -> pa.Table:
         first, rest, at, n = ([unpack(x) for x in rows[c].to_pylist()] for c in ("first", "rest", "at", "n"))
-        shard = np.repeat(np.arange(len(n)), [len(x) for x in n])
+        sizes = list(map(len, n))
         first, rest, at, n = (np.concatenate(x) for x in (first, rest, at, n))
         order = stable_order(rest)
         order = order[stable_order(first[order])]
@@ -204,13 +288,9 @@ def _sum_bucket(least: int, buckets: int):
         phrase = np.empty(len(order), np.int64)
         phrase[order] = np.where(kept, number, -1)[np.cumsum(new) - 1]
         one = order[new][kept]
-        out = [{"shard": None, "phrase": pack(number[kept]), "n": pack(total[kept]), "first": pack(first[one]), "rest": pack(rest[one])}]
-        bounds = np.searchsorted(shard, np.arange(rows.num_rows + 1))
-        for name, low, high in zip(rows["shard"].to_pylist(), bounds[:-1], bounds[1:]):
-            some = low + np.flatnonzero(phrase[low:high] >= 0)
-            if len(some):
-                out.append({"shard": name, "phrase": pack(phrase[some]), "n": pack(n[some]), "at": pack(at[some])})
-        return pa.Table.from_pylist(out if kept.any() else [], _FOUND_SCHEMA)
+        whole = {"phrase": pack(number[kept]), "n": pack(total[kept]), "first": pack(first[one]), "rest": pack(rest[one])}
+        told = _told(rows["shard"].to_pylist(), sizes, phrase, n, at)
+        return pa.Table.from_pylist([whole, *told] if kept.any() else [], _schema(_FOUND))
 
     return add
 
@@ -221,17 +301,6 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(unpack(x)) for x in row.values()], list(row))
 
 
-def _numbered(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df``, stored, with an ``id`` that counts its rows from 0."""
-    rows = cut_lineage(spark, df.withColumn("row", F.monotonically_increasing_id()))
-    part = F.shiftright("row", 33)
-    sizes = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    numbered = rows.join(starts, part == F.col("part"))
-    return numbered.withColumn("id", F.col("start") + F.col("row").bitwiseAND(2**33 - 1)).drop("row", "part", "start")
-
-
 def frequent_phrases(
     spark: SparkSession,
     docs: DataFrame,
@@ -250,14 +319,15 @@ def frequent_phrases(
     """
     texts = docs.select(F.coalesce(docs[lang_col].cast("string"), F.lit("und")).alias("lang"), docs[text_col].alias("text"))
     shards = cut_lineage(spark, texts.mapInArrow(_cut_shards(_SHARD_WORDS), _SHARDS))
-    entries = shards.where("text is null").select("shard", "lang", "word", "place", "n")
-    totals = cut_lineage(spark, entries.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    sizes = cut_lineage(spark, totals.groupBy("lang").agg(F.sum("n").alias("words")))
+    sizes = shards.select(F.explode(F.arrays_zip("names", "sizes")).alias("of")).groupBy(F.col("of.names").alias("lang"))
+    sizes = cut_lineage(spark, sizes.agg(F.sum("of.sizes").alias("words")))
     buckets = (sizes.agg(F.sum("words")).first()[0] or 0) // _BUCKET_PHRASES + 1
 
-    words = cut_lineage(spark, _numbered(spark, totals.where(F.col("n") >= least)))
-    known = entries.drop("n").join(words.select("lang", "word", "id"), ["lang", "word"]).select("shard", "place", "id")
-    bodies = shards.where("text is not null").select("shard", "text").toDF("shard", "text")
+    dealt = shards.select("shard", "names", "langs", "words", "n").mapInArrow(_deal_words(buckets), _WORDS)
+    known = cut_lineage(spark, dealt.groupBy("bucket").applyInArrow(_sum_words(least, buckets), _WORDS))
+    words = known.where("shard is null").select("names", "langs", "words", "n", "phrase")
+    words = cut_lineage(spark, words.mapInArrow(_frequent_words, "id bigint, lang string, word string, n bigint"))
+    bodies, known = shards.select("shard", "text"), known.where("shard is not null").select("shard", "phrase", "at")
     step = bodies.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(_index_shard(most_words, buckets), _FOUND)
     step = cut_lineage(spark, step)
     index = step.where("bucket is null").select("shard", "phrase")
