@@ -87,11 +87,14 @@ def as_of_millis(as_of: datetime | str) -> int:
 def json_object(text: Column) -> Column:
     """The fields of a text that is one JSON object and nothing else, as a map; NULL otherwise.
 
-    As the only element of a list, an object followed by anything more is malformed or not alone.
+    The text is read as the first of two list elements, the second being its own hash. Nothing but
+    one value can stand before that hash, and no text can hold its own hash to end the list early.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
-    return F.when(F.size(objects) == 1, objects[0])
+    mark = F.sha2(text.cast("binary"), 256)
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
+    alone = (F.size(parts) == 2) & (parts[1] == mark) & parts[0].startswith("{")
+    return F.when(alone, F.from_json(text, "map<string,string>", strict))
 
 
 def capture_text(as_of: datetime | str) -> str:

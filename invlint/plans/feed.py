@@ -82,14 +82,19 @@ def deciding_changes(valid: DataFrame, entity: str) -> DataFrame:
     return latest.select("record_id", "d.changed_at", "d.seq", "d.op", "d.payload")
 
 
-def image_row(deciding: DataFrame, entity: str) -> DataFrame:
-    """The rows that upserts set, in the entity's declared columns (absent or null keys give NULL)."""
+def image_cells(entity: str) -> list[Column]:
+    """The entity's declared columns as a payload sets them (absent or null keys give NULL)."""
     image = json_object(F.col("payload"))
     cells = []
     for name, kind in ENTITY_COLUMNS[entity]:
         value = image.getItem(name)
         cells.append((value if kind == "string" else value.try_cast(kind)).alias(name))
-    return deciding.where(F.col("op") == "upsert").select(*cells)
+    return cells
+
+
+def image_row(deciding: DataFrame, entity: str) -> DataFrame:
+    """The rows that upserts set."""
+    return deciding.where(F.col("op") == "upsert").select(*image_cells(entity))
 
 
 def merge_entity(table: DataFrame, deciding: DataFrame, entity: str) -> DataFrame:

@@ -7,7 +7,6 @@ schemas and returns a DataFrame; jobs that store results write them under the st
 
 from __future__ import annotations
 
-import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from invlint.operators.checks import union_all
 from invlint.plans import boms, duplicates, feed, integrity, learning, remediation, reports, snapshot
 from invlint.plans.detectors import Options, run_detector
 from invlint.streaming import feed_stream
-from invlint.sources.store import append_table, cut_lineage, read_stored, store_root, write_table
+from invlint.sources.store import append_table, cut_lineage, is_file, read_stored, source_store, write_table
 from invlint.sources.tables import load_report, load_tables as scan_tables, read_table
 
 AS_OF = "2026-07-01T00:00:00Z"
@@ -29,7 +28,7 @@ HISTORY_RUNS = ("2026-06-01T00:00:00Z", "2026-06-15T00:00:00Z", AS_OF)
 
 def release_store(spark: SparkSession, root: str) -> str:
     """The store a job keeps its release tables in, one per source folder."""
-    return store_root(spark, "release-" + posixpath.basename(root.rstrip("/")))
+    return source_store(spark, "release", root)
 
 
 def _detect(name: str, spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +194,7 @@ def issues_history(spark: SparkSession, root: str) -> DataFrame:
     """
     tables = scan_tables(spark, root)
     changes = read_table(spark, root, "record_changes")
-    store = store_root(spark, "history-" + posixpath.basename(root.rstrip("/")))
+    store = source_store(spark, "history", root)
     for as_of in (*HISTORY_RUNS, HISTORY_RUNS[-1]):
         earlier = changes.where(F.col("changed_at") < F.lit(as_of).cast("timestamp"))
         counts = _counts_after(spark, tables, earlier, Options(as_of=as_of))
@@ -301,7 +300,7 @@ def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
 
 def remediation_store(spark: SparkSession, root: str) -> str:
     """The store of the resolve jobs, one per source folder."""
-    return store_root(spark, "resolve-" + posixpath.basename(root.rstrip("/")))
+    return source_store(spark, "resolve", root)
 
 
 def apply_fixes(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +323,7 @@ def resolve_cycle(spark: SparkSession, root: str) -> DataFrame:
 def issues_delta(spark: SparkSession, root: str) -> DataFrame:
     """Findings new, resolved or persisting between the original run and the resolved one."""
     tables = scan_tables(spark, root)
-    first = store_root(spark, "delta-before-" + posixpath.basename(root.rstrip("/")))
+    first = source_store(spark, "delta-before", root)
     snapshot.write_snapshots(tables, first, OPTIONS)
     second = remediation_store(spark, root)
     remediation.resolve_cycle(spark, tables, second, AS_OF, OPTIONS)
@@ -433,7 +432,7 @@ def review_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_store(spark: SparkSession, root: str) -> str:
     """The store of the change-feed jobs, one per source folder."""
-    return store_root(spark, "feed-" + posixpath.basename(root.rstrip("/")))
+    return source_store(spark, "feed", root)
 
 
 def change_feed_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -486,26 +485,26 @@ def sync_changelog(spark: SparkSession, root: str) -> DataFrame:
 # The change feed read as a stream.
 
 
-def feed_source(root: str) -> str:
+def feed_source(spark: SparkSession, root: str) -> str:
     """The feed's stream source: its folder, or a glob naming exactly its one file."""
     path = posixpath.join(root, "record_changes.parquet")
-    return posixpath.join(root, "[r]ecord_changes.parquet") if os.path.isfile(path) else path
+    return posixpath.join(root, "[r]ecord_changes.parquet") if is_file(spark, path) else path
 
 
 def stream_store(spark: SparkSession, root: str) -> str:
     """The store (tables and checkpoints) of the stream jobs, one per source folder."""
-    return store_root(spark, "stream-" + posixpath.basename(root.rstrip("/")))
+    return source_store(spark, "stream", root)
 
 
 def _distinct_feed(spark: SparkSession, root: str) -> str:
     store = stream_store(spark, root)
-    feed_stream.dedup_feed(spark, feed_source(root), store)
+    feed_stream.dedup_feed(spark, feed_source(spark, root), store)
     return store
 
 
 def feed_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The feed with redelivered copies dropped, kept current by a restartable stream."""
-    return feed_stream.dedup_feed(spark, feed_source(root), stream_store(spark, root))
+    return feed_stream.dedup_feed(spark, feed_source(spark, root), stream_store(spark, root))
 
 
 def stream_negative_stock_alerts(spark: SparkSession, root: str) -> DataFrame:

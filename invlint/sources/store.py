@@ -8,6 +8,7 @@ folder. A warehouse on the machine's own disk is accepted only when Spark runs o
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -39,6 +40,30 @@ def store_root(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "invlint", name)
 
 
+def _located(spark: SparkSession, folder: str):
+    """Hadoop's file system and path of a folder or file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def source_store(spark: SparkSession, purpose: str, root: str) -> str:
+    """The store for one purpose and one source folder.
+
+    Its name holds a hash of the folder's full path, so that data sets in folders of one name keep
+    their tables apart, and one folder has one store however its path is written.
+    """
+    storage, path = _located(spark, root)
+    full = storage.makeQualified(path).toString()
+    mark = hashlib.sha256(full.encode()).hexdigest()[:16]
+    return store_root(spark, f"{purpose}-{posixpath.basename(root.rstrip('/'))}-{mark}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system is one file, not a folder."""
+    storage, found = _located(spark, path)
+    return storage.exists(found) and storage.getFileStatus(found).isFile()
+
+
 def table_path(store: str, table: str) -> str:
     """Path of one stored table inside a store."""
     return posixpath.join(store, table)
@@ -51,6 +76,17 @@ def write_table(df: DataFrame, store: str, table: str) -> str:
     return path
 
 
+def write_part(df: DataFrame, store: str, table: str, part: str) -> DataFrame:
+    """Add ``df`` to a stored table as the rows whose last column is ``part``; return the whole table.
+
+    Rows that an earlier run added with the same value are replaced, all others stay, so a run that is
+    made again changes nothing.
+    """
+    path = table_path(store, table)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, store: str, table: str) -> str:
     """Append ``df`` to a stored table, creating it on first use."""
     path = table_path(store, table)
@@ -66,8 +102,7 @@ def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
 def scratch_path(spark: SparkSession) -> str:
     """A new folder name in shared storage, removed when this application ends."""
     folder = posixpath.join(shared_dir(spark), "invlint", "steps", uuid.uuid4().hex)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    storage = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    storage, path = _located(spark, folder)
     storage.mkdirs(path)
     storage.deleteOnExit(path)
     return posixpath.join(folder, "data")

@@ -7,7 +7,7 @@ from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from invlint.functions.parsing import lenient_real, parse_instant, whole_days
+from invlint.functions.parsing import json_object, lenient_real, parse_instant, whole_days
 from invlint.functions.text import normalize_text
 from invlint.plans import jobs
 from invlint.plans.reference_sql import reference_sql
@@ -88,3 +88,12 @@ def test_parsing_jobs_match_reference_sql(spark, name, scale):
     else:
         sql = reference_sql(name)
     assert_same_rows(spark_rows(df), duck_rows(root, sql))
+
+
+def test_json_object_accepts_one_object_and_nothing_else(spark):
+    good = {'{"a":1}': "1", ' {"a": "x]"} ': "x]", '{"b":2}': None}
+    bad = ['{"a":1}]', '{"a":1}] junk', '{"a":1},{"a":2}', '{"a":1}{"a":2}', '{"a":1} x', '{"a":1', "[1]", "1", '"{"', "null", "", "{'a':1}", '{"a":1},"', '{"a":1}],["']
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string")
+    read = {r.t: r.m for r in rows.select("t", json_object(F.col("t")).alias("m")).collect()}
+    assert {t: read[t].get("a") for t in good} == good
+    assert [t for t in [*bad, None] if read[t] is not None] == []
