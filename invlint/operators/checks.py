@@ -20,13 +20,23 @@ def present_text(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def dealt_anew(c: Column | str) -> Column:
+    """A text key that Spark does not recognise as the one its rows are already partitioned by.
+
+    Joined with an aggregate on the same key, a table would be dealt out like the aggregate, and a value
+    held by a third of the rows would be one task's. With this key on the aggregate's side the join deals
+    out both sides itself, and adaptive execution splits the parts that turn out too large.
+    """
+    return F.concat(F.col(c) if isinstance(c, str) else c, F.lit(""))
+
+
 def duplicate_values(df: DataFrame, column: str, count_name: str = "duplicate_count") -> DataFrame:
     """Rows whose value in ``column`` is not NULL, not '' and held by at least one other row.
 
     Adds ``count_name``, the number of rows holding that value. Matching is exact text.
     The repeated values are found with a grouped count, which combines map-side, so a value
-    held by a third of all rows costs one partial count per task rather than one hot task;
-    the join back to the rows is an equi-join that adaptive execution can split when skewed.
+    held by a third of all rows costs one partial count per task rather than one hot task, and
+    the join back to the rows is split where a value is that frequent.
     """
     value = F.col(column)
     counts = (
@@ -34,6 +44,7 @@ def duplicate_values(df: DataFrame, column: str, count_name: str = "duplicate_co
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias(count_name))
         .where(F.col(count_name) > 1)
+        .withColumn(column, dealt_anew(column))
     )
     return df.join(counts, column, "inner")
 
@@ -78,6 +89,7 @@ def reference_state(df: DataFrame, ref: str, target: DataFrame, target_key: str,
     so each row of ``df`` appears exactly once in the result.
     """
     keys = target.select(F.col(target_key).alias("_ref_key")).where(F.col("_ref_key").isNotNull()).distinct()
+    keys = keys.select(dealt_anew("_ref_key").alias("_ref_key"))
     joined = df.join(keys.withColumn("_ref_hit", F.lit(True)), df[ref] == F.col("_ref_key"), "left")
     state = F.when(F.col(ref).isNull(), F.lit("missing")).when(F.col("_ref_hit").isNull(), F.lit("unknown"))
     return joined.withColumn(out, state).drop("_ref_key", "_ref_hit")

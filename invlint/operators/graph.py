@@ -58,6 +58,21 @@ def transitive_closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return known.select("root", "node", F.col("min_depth").cast("int").alias("min_depth"))
 
 
+def reachable(spark: SparkSession, edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every ``node`` among ``starts`` or reachable from one of them, once; loops end by themselves.
+
+    Each step follows the edges (src, dst) of the nodes that the last one found. A node is stored once,
+    with the step that found it, whatever number of starts leads to it.
+    """
+    edges = cut_lineage(spark, edges)
+    found = fresh = cut_lineage(spark, starts.select("node").where("node is not null").distinct())
+    while not fresh.isEmpty():
+        step = fresh.join(edges, fresh["node"] == edges["src"]).select(F.col("dst").alias("node")).distinct()
+        fresh = cut_lineage(spark, step.join(found, "node", "left_anti"))
+        found = found.unionByName(fresh)
+    return found
+
+
 def cycle_nodes(closure: DataFrame) -> DataFrame:
     """Nodes that reach themselves, with the fewest edges back (``cycle_length``)."""
     return closure.where(F.col("root") == F.col("node")).select(

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from invlint.functions.parsing import age_millis, capture_text, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
-from invlint.plans import boms, duplicates, feed, integrity, learning, remediation, reports, snapshot
+from invlint.plans import boms, duplicates, feed, history, integrity, learning, merging, register, remediation, reports, snapshot
 from invlint.plans.detectors import Options, run_detector
 from invlint.streaming import feed_stream
 from invlint.sources.store import append_table, cut_lineage, is_file, read_stored, source_store, write_table
-from invlint.sources.tables import load_report, load_tables as scan_tables, read_table
+from invlint.sources.tables import KEY_COLUMN, load_report, load_tables as scan_tables, read_table
 
 AS_OF = "2026-07-01T00:00:00Z"
 OPTIONS = Options(as_of=AS_OF)
@@ -202,6 +202,19 @@ def issues_history(spark: SparkSession, root: str) -> DataFrame:
     return history.where(F.col("captured_at").isin([capture_text(as_of) for as_of in HISTORY_RUNS]))
 
 
+def issue_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every finding of the runs of ``issues_history``: when first and last seen, and whether still open."""
+    tables = scan_tables(spark, root)
+    changes = read_table(spark, root, "record_changes")
+    store = source_store(spark, "register", root)
+    for as_of in HISTORY_RUNS:
+        earlier = changes.where(F.col("changed_at") < F.lit(as_of).cast("timestamp"))
+        merged = {name: cut_lineage(spark, table) for name, table in feed.merge_feed(tables, earlier).items()}
+        found = register.distinct_findings({**tables, **merged}, Options(as_of=as_of))
+        known = register.update_register(spark, found, store, as_of)
+    return known
+
+
 def issues_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Detectors by number of findings, largest first, after a release run."""
     return release_snapshot(spark, root)
@@ -240,6 +253,11 @@ def bom_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
     return boms.bom_cost_rollup(spark, scan_tables(spark, root, ["item_boms", "products", "vendor_items"]))
 
 
+def retirable_products(spark: SparkSession, root: str) -> DataFrame:
+    """Active products that no open order needs, directly or inside a kit."""
+    return boms.retirable_products(spark, scan_tables(spark, root), OPTIONS)
+
+
 def bom_self_references(spark: SparkSession, root: str) -> DataFrame:
     """BOM rows whose component is their own parent."""
     return boms.bom_self_references(scan_tables(spark, root, ["item_boms", "products"]))
@@ -295,6 +313,13 @@ def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.near_duplicate_names(scan_tables(spark, root, ["products"]))
 
 
+def merge_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all products, vendors and customers that share an exact name; one row per changed cell."""
+    tables = scan_tables(spark, root)
+    merges = {name: merging.same_name_merges(tables[name], KEY_COLUMN[name]) for name in _PARTIES}
+    return merging.merge_records(spark, tables, merges, source_store(spark, "merge", root), capture_text(AS_OF))
+
+
 # Resolve stage.
 
 
@@ -482,6 +507,15 @@ def sync_changelog(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every stock line with its period; those of products and sales orders are stored too."""
+    tables = scan_tables(spark, root, list(feed.FEED_ENTITIES))
+    store = feed_store(spark, root)
+    for entity, versions in history.record_histories(tables, read_table(spark, root, "record_changes")).items():
+        write_table(versions, store, f"{entity}_history")
+    return read_stored(spark, store, "inventory_lines_history")
+
+
 # The change feed read as a stream.
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from invlint.functions.parsing import as_of_millis
 from invlint.plans.detectors import DEFAULT_OPTIONS, Options, Tables, run_detector
 from invlint.plans.snapshot import read_summary, release
-from invlint.sources.store import append_table, read_stored, write_table
+from invlint.sources.store import append_table, cut_lineage, read_stored, write_table
 
 FIX_SCHEMA = "record_id string, field string, new_value string"
 CHANGELOG_TABLE = "changelog"
@@ -143,6 +143,43 @@ def changelog(
     return rows.withColumn("changed_at", stamp)
 
 
+def revert_batch(table: DataFrame, key: str, logged: DataFrame) -> DataFrame:
+    """What undoing a logged batch of corrections would do to each of its cells.
+
+    ``logged`` holds audit rows of updates. A cell goes back to its logged old value only if it still has
+    the value the batch gave it, compared as text with NULL equal to NULL. Returns record_id, field,
+    found_value, final_value and outcome: 'reverted', 'changed_since' (the cell is left alone) or
+    'record_deleted' (both values NULL).
+    """
+    cells = F.map_from_arrays(F.array(*[F.lit(c) for c in table.columns]), F.array(*[F.col(c).cast("string") for c in table.columns]))
+    now = table.select(F.col(key).alias("record_id"), cells.alias("cells"))
+    batch = logged.where("change_type = 'update'").select("record_id", "field", "old_value", "new_value")
+    found = batch.join(now, "record_id", "left").withColumn("found_value", F.expr("cells[field]"))
+    outcome = (
+        F.when(F.col("cells").isNull(), F.lit("record_deleted"))
+        .when(F.col("found_value").eqNullSafe(F.col("new_value")), F.lit("reverted"))
+        .otherwise(F.lit("changed_since"))
+    )
+    final = F.when(F.col("outcome") == "reverted", F.col("old_value")).otherwise(F.col("found_value"))
+    return found.withColumn("outcome", outcome).select("record_id", "field", "found_value", final.alias("final_value"), "outcome")
+
+
+def revert_fixes(
+    spark: SparkSession, table: DataFrame, key: str, logged: DataFrame, store: str, name: str, as_of: datetime | str
+) -> DataFrame:
+    """Undo a logged batch: store the table as ``name`` after the undo and log each cell that went back.
+
+    Returns the outcome of every cell of the batch (see ``revert_batch``).
+    """
+    outcomes = cut_lineage(spark, revert_batch(table, key, logged))
+    undone = outcomes.where("outcome = 'reverted'")
+    fixes = undone.select("record_id", "field", F.col("final_value").alias("new_value"))
+    write_table(cut_lineage(spark, apply_fixes(table, key, fixes)), store, name)
+    rows = undone.select("record_id", "field", F.lit("update").alias("change_type"), F.col("found_value").alias("old_value"), F.col("final_value").alias("new_value"))
+    append_table(rows.withColumn("changed_at", F.timestamp_millis(F.lit(as_of_millis(as_of)))), store, CHANGELOG_TABLE)
+    return outcomes
+
+
 def record_changes(
     spark: SparkSession, store: str, before: DataFrame, after: DataFrame, key: str, as_of: datetime | str
 ) -> DataFrame:
