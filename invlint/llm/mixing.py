@@ -81,7 +81,7 @@ def plan_mix(spark: SparkSession, sizes: DataFrame, weights: tuple[float, ...],
     targets = cut_lineage(
         spark,
         source_targets(sizes, weights, max_repeats)
-        .withColumn("whole", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+        .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
         .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")),
     )
     budgets = targets.select(F.col("source").alias("of"), "budget")

@@ -126,6 +126,9 @@ def test_mix_comes_near_its_targets(spark, docs, rows, empty):
     targets = {r.source: (r.target, r.source_size) for r in mixed}
     assert sum(t for t, _ in targets.values()) == pytest.approx(total)
     assert all(t <= 3 * s for t, s in targets.values()) and max(r.copies for r in mixed) <= 3
+    wordless = spark.createDataFrame([(1, "", "a"), (2, None, "a"), (3, "x y", "b")], "doc_id bigint, text string, source string")
+    assert {(r.id, r.target, r.copies * r.size) for r in mixing.mix_sources(spark, wordless).collect()} == {(1, 0, 0), (2, 0, 0), (3, 2, 2)}
+    assert mixing.take_mix(spark, wordless).where("doc_id = 3").count() == 1
     assert mixing.mix_sources(spark, empty).count() == 0
     taken = mixing.take_mix(spark, docs)
     assert taken.columns == docs.columns and taken.count() == sum(r.copies for r in mixed)
