@@ -20,6 +20,8 @@ from invlint.sources.store import cut_lineage, store_root
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the rules on repetition, length and symbols keep."""
+    # Texts are long: the usual 10,000 rows in an Arrow batch take too much of a task's memory.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return repetition.keep_varied(docs)
 
 
