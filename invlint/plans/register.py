@@ -15,12 +15,16 @@ REGISTER_SCHEMA = "view_name string, record_id string, first_seen string, last_s
 
 
 def distinct_findings(tables: Tables, options: Options = DEFAULT_OPTIONS) -> DataFrame:
-    """view_name and record_id of everything the fourteen detectors find, each once."""
+    """view_name and record_id of everything the fourteen detectors find, each once.
+
+    Each detector's findings are stored by themselves, so no plan holds all fourteen.
+    """
     parts = []
     for d in DETECTORS:
         found = run_detector(d.name, tables, options, ordered=False)
-        parts.append(found.select(F.lit(d.name).alias("view_name"), finding_record_id(d.name, found).cast("string").alias("record_id")))
-    return union_all(parts).distinct()
+        named = found.select(F.lit(d.name).alias("view_name"), finding_record_id(d.name, found).cast("string").alias("record_id"))
+        parts.append(cut_lineage(found.sparkSession, named.distinct()))
+    return union_all(parts)
 
 
 def _before(spark: SparkSession, store: str, run: str) -> DataFrame:
