@@ -8,7 +8,7 @@ from conftest import data_dir
 from invlint.plans import register, rules
 from invlint.plans.detectors import Options, run_detector
 from invlint.plans.snapshot import snapshot_findings, write_snapshots
-from invlint.sources.store import read_stored
+from invlint.sources.store import is_file, read_stored, source_store
 from invlint.sources.tables import load_tables
 
 RUNS = {"2026-06-01T00:00:00Z": "ab", "2026-06-02T00:00:00Z": "bc", "2026-06-03T00:00:00Z": "ac", "2026-06-04T00:00:00Z": ""}
@@ -80,3 +80,12 @@ def test_a_rule_can_restate_a_detector(spark, tmp_path):
 def test_bad_rules_are_refused(rule):
     with pytest.raises(rules.InvalidRule):
         rules.check_rules([rule])
+
+
+def test_folders_of_one_name_have_their_own_stores(spark, tmp_path):
+    (tmp_path / "a" / "data").mkdir(parents=True)
+    stores = [source_store(spark, "feed", f"{tmp_path}/{name}/data") for name in "ab"]
+    assert stores[0] != stores[1]
+    assert {source_store(spark, "feed", f"{p}{tmp_path}/a/data{end}") for p in ("", "file://") for end in ("", "/")} == {stores[0]}
+    (tmp_path / "one").write_text("x")
+    assert is_file(spark, f"file://{tmp_path}/one") and not is_file(spark, str(tmp_path)) and not is_file(spark, f"{tmp_path}/none")
