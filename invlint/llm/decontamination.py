@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from invlint.llm import textbytes as tb
+from invlint.sources.store import cut_lineage
 
 #: Keeps digits, a-z and all non-ASCII bytes, lower-cases A-Z and blanks the rest.
 _NORMAL = bytes(
@@ -147,41 +150,52 @@ class ItemAutomaton:
                     spans.append([first, at])
         return n, spans, names
 
-    def cut(self, text: str, max_coverage: float) -> str | None:
-        """The text without its hits; None if more than ``max_coverage`` of its words are hits.
-
-        Cutting may bring words together that form a new hit, so it goes on until none is left.
-        """
-        total, removed = None, 0
-        while True:
-            n, spans, _ = self.scan(text)
-            total = n if total is None else total
-            removed += sum(end - first for first, end in spans)
-            if not spans:
-                return text
-            if removed > max_coverage * total:
-                return None
-            data = text.encode()
-            array = np.frombuffer(data, np.uint8)
-            starts, ends, _ = tb.spans(_IN_WORD[array], np.array([0, len(data)]))
-            kept, at = [], 0
-            for first, end in spans:
-                kept.append(data[at : starts[first]])
-                at = ends[end - 1]
-            text = b"".join([*kept, data[at:]]).decode()
-
-
-def item_blocks(items: DataFrame, id_col: str, text_col: str, window: int, block_words: int) -> list[ItemAutomaton]:
-    """Automata of all test items, each over about ``block_words`` words at most.
-
-    Test sets are small beside the documents. A larger one is cut into blocks by item, and every
-    document is checked against every block, so no automaton outgrows a task's memory.
+
+def _without(text: str, spans: list[dict]) -> str:
+    """The text without the words in ``spans``; what stands around them stays."""
+    data = text.encode()
+    starts, ends, _ = tb.spans(_IN_WORD[np.frombuffer(data, np.uint8)], np.array([0, len(data)]))
+    kept, at = [], 0
+    for span in spans:
+        kept.append(data[at : starts[span["first"]]])
+        at = ends[span["end"] - 1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def _parts(window: int, part_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts items into parts that share ``window - 1`` words, so that each window lies in one part."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for name, text in zip(*(column.to_pylist() for column in batch.columns)):
+                found = words(text)
+                for at in range(0, max(len(found) - window + 1, min(len(found), 1)), part_words):
+                    part = found[at : at + part_words + window - 1]
+                    rows.append({"id": name, "text": b" ".join(part).decode(), "n": len(part)})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.string()), ("text", pa.string()), ("n", pa.int64())]))
+
+    return cut
+
+
+def item_blocks(items: DataFrame, id_col: str, text_col: str, window: int, block_words: int) -> Iterator[tuple]:
+    """All items as blocks of about ``block_words`` words: tuples of (id, text), one block at a time.
+
+    Long items are cut into parts, so neither a large test set nor a long item makes a block larger.
     """
     rows = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-    size = rows.select(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
-    blocks = -(-size // block_words) or 1
-    one = lambda k: rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).toLocalIterator()
-    return [ItemAutomaton(((r.id, r.text) for r in one(k)), window) for k in range(blocks)]
+    part_words = max(1, block_words // 10)
+    parts = cut_lineage(items.sparkSession, rows.mapInArrow(_parts(window, part_words), "id string, text string, n bigint").distinct())
+    blocks = -(-(parts.agg(F.sum("n")).first()[0] or 0) // block_words) or 1
+    for k in range(blocks):
+        block = parts.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k)
+        yield tuple((row.id, row.text) for row in block.toLocalIterator())
+
+
+@lru_cache(maxsize=1)
+def _automaton(block: tuple, window: int) -> ItemAutomaton:
+    """A worker process keeps the automaton of the block that it works on, and no other."""
+    return ItemAutomaton(block, window)
 
 
 def _merged(spans: list[list[int]]) -> list[list[int]]:
@@ -194,33 +208,47 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def _scanner(automaton: ItemAutomaton):
+def _scanner(block: tuple, window: int):
     """A function of (text, result of earlier blocks) that adds one block's hits."""
 
     @F.arrow_udf(_RESULT)
     def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        out = []
+        automaton, out = _automaton(block, window), []
         for text, earlier in zip(texts.to_pylist(), before.to_pylist()):
             n, spans, names = automaton.scan(text)
             if earlier and earlier["spans"]:
                 spans = _merged(spans + [[s["first"], s["end"]] for s in earlier["spans"]])
                 names |= set(earlier["items"])
             hits = [{"first": a, "end": b} for a, b in spans]
-            n_hit = sum(b - a for a, b in spans)
-            out.append({"n_words": n, "n_hit": n_hit, "items": sorted(x for x in names if x), "spans": hits})
+            listed = sorted(names, key=lambda name: (name is None, name))
+            out.append({"n_words": n, "n_hit": sum(b - a for a, b in spans), "items": listed, "spans": hits})
         return pa.array(out, _RESULT_ARROW)
 
     return scan.asNondeterministic()
 
 
-def _cutter(automaton: ItemAutomaton, max_coverage: float):
-    @F.arrow_udf("struct<text:string,gone:boolean>")
-    def cut(texts: pa.Array) -> pa.Array:
-        out = [(t, automaton.cut(t, max_coverage) if t else t) for t in texts.to_pylist()]
-        gone = [old is not None and new is None for old, new in out]
-        return pa.StructArray.from_arrays([pa.array([new for _, new in out], pa.string()), pa.array(gone, pa.bool_())], ["text", "gone"])
+@F.arrow_udf(StringType())
+def _cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
+    pairs = zip(texts.to_pylist(), hits.field("spans").to_pylist())
+    return pa.array([_without(text, spans) if spans else text for text, spans in pairs], pa.string())
 
-    return cut.asNondeterministic()
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
+def _scan(docs: DataFrame, blocks: Iterable[tuple], result_col: str, text_col: str, window: int) -> DataFrame:
+    """``docs`` with their hits in all blocks; between two blocks the hits so far are stored."""
+    found = None
+    for block in blocks:
+        if found is not None:
+            docs = cut_lineage(docs.sparkSession, docs)
+        found = F.lit(None).cast(_RESULT) if found is None else F.col(result_col)
+        docs = docs.withColumn(result_col, _scanner(block, window)(F.col(text_col), found))
+    return docs
 
 
 def find_items(
@@ -237,12 +265,13 @@ def find_items(
 
     ``n_words`` of the document, ``n_hit`` of them inside hits, the ``items`` hit (their ids as
     sorted strings) and the word ranges as ``spans``. A hit is ``window`` consecutive item words,
-    or a whole shorter item. NULL and empty texts, on either side, hit nothing.
+    or a whole shorter item. NULL and empty texts, on either side, hit nothing. Items of one id
+    count as one; those without an id count as one too, listed last as NULL. ValueError if
+    ``docs`` has a column ``result_col``.
     """
-    found = F.lit(None).cast(_RESULT)
-    for automaton in item_blocks(items, item_id, item_text, window, block_words):
-        found = _scanner(automaton)(F.col(text_col), found)
-    return docs.withColumn(result_col, found)
+    if _free_name(docs, result_col.lower()) != result_col.lower():
+        raise ValueError(f"the documents have a column {result_col}; choose another result_col")
+    return _scan(docs, item_blocks(items, item_id, item_text, window, block_words), result_col, text_col, window)
 
 
 def remove_items(
@@ -257,13 +286,22 @@ def remove_items(
 ) -> DataFrame:
     """``docs`` with every passage of an item cut out of its text.
 
-    A document goes as a whole if more than ``max_coverage`` of its words are such passages.
-    Other documents, NULL and empty texts included, stay as they are.
+    A document goes as a whole if more than ``max_coverage`` of its words are such passages, of all
+    items together. Cutting may bring words together that form a new passage, so documents that
+    were cut are searched again until none is left. Other documents, NULL and empty texts
+    included, stay as they are.
     """
-    for automaton in item_blocks(items, item_id, item_text, window, block_words):
-        name = "_cut"
-        while name in docs.columns:
-            name = "_" + name
-        docs = docs.withColumn(name, _cutter(automaton, max_coverage)(F.col(text_col)))
-        docs = docs.where(~F.col(name)["gone"]).withColumn(text_col, F.col(name)["text"]).drop(name)
-    return docs
+    spark, columns = docs.sparkSession, docs.columns
+    hits, total, removed = (_free_name(docs, name) for name in ("_hits", "_total", "_removed"))
+    left = docs.withColumn(total, F.lit(None).cast("long")).withColumn(removed, F.lit(0).cast("long"))
+    clean = None
+    while clean is None or not left.isEmpty():
+        found = _scan(left, item_blocks(items, item_id, item_text, window, block_words), hits, text_col, window)
+        found = cut_lineage(spark, found)
+        done = found.where(F.col(hits)["n_hit"] == 0).select(*columns)
+        clean = done if clean is None else clean.union(done)
+        cut = found.where(F.col(hits)["n_hit"] > 0)
+        cut = cut.withColumn(total, F.coalesce(total, F.col(hits)["n_words"])).withColumn(removed, F.col(removed) + F.col(hits)["n_hit"])
+        cut = cut.where(F.col(removed) <= F.lit(max_coverage) * F.col(total))
+        left = cut.withColumn(text_col, _cut(F.col(text_col), F.col(hits))).drop(hits)
+    return clean

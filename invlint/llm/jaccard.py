@@ -381,10 +381,9 @@ def keep_one(
     judged = found.join(first, "group").select("id", "place", (F.col("first") == F.struct("id", "place")).alias("stays"))
     rows = judged.groupBy("id", "place").agg(F.max("stays").alias("stays"), F.count(F.lit(1)).alias("n"))
     rows = cut_lineage(spark, rows.where("n > 1 or not stays"))
-    listed = lambda some: some.select(F.col("id").alias("_id"), F.col("place").alias("_place"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & F.xxhash64(docs[text_col]).eqNullSafe(F.col("_place"))
-    kept = docs.join(listed(rows), same, "left_anti")
+    same = docs[id_col].eqNullSafe(F.col("judged_rows.id")) & F.xxhash64(docs[text_col]).eqNullSafe(F.col("judged_rows.place"))
+    kept = docs.join(rows.alias("judged_rows"), same, "left_anti")
     repeated = rows.where("stays")
     if repeated.isEmpty():
         return kept
-    return kept.union(docs.join(listed(repeated), same, "left_semi").dropDuplicates([id_col, text_col]))
+    return kept.union(docs.join(repeated.alias("judged_rows"), same, "left_semi").dropDuplicates([id_col, text_col]))

@@ -111,7 +111,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page; tags are scored on 2,000 pages that label their article."""
     pages = table(spark, root, "pages")
-    labelled = pages.where(F.col("html").contains("<article")).orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(2000)
+    # The ids are chosen first, so that only the chosen pages travel.
+    chosen = pages.where(F.col("html").contains("<article")).select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(2000)
+    labelled = pages.join(F.broadcast(chosen.distinct()), "page_id").select("html")
     scores = main_text.tag_scores(row.html for row in labelled.toLocalIterator())
     found = pages.select("page_id", "url", main_text.extract_main_text(F.col("html"), scores).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -4,9 +4,11 @@ A page is a sequence of words and tags. Words score positive and tags negative,
 tag stood outside the main text of labelled pages. One linear scan finds the region with the
 largest sum. Elements that are something else by their tag, such as a nav, are left out of it.
 
-Words like "sidebar" in a class or id only lower the score of the words inside, as such names also
-mark whole pages ("has-sidebar") and topics ("related-work"). How much is learnt from the labelled
-pages for each tag and name; text is left out only if they mostly show it outside the main text.
+Words like "sidebar" in a class or id lower the score of the words inside, as such names also mark
+whole pages ("has-sidebar") and topics ("related-work"). How much is learnt from the labelled pages
+for each tag and name. Inside an article, a name of such words alone ("comments", "cookie-notice")
+marks something else. Where a page has an article, unmarked text outside counts only if it is the
+greater part.
 """
 
 from __future__ import annotations
@@ -76,12 +78,10 @@ def _kind(tag: str, attributes: str) -> tuple[str, tuple[str, ...]]:
     return "", tuple(names)
 
 
-def _cue_score(name: str, scores: dict[str, float]) -> float:
-    """What a 'tag.name' takes from each word inside; an unknown name counts by its share of cue words."""
-    if name in scores:
-        return scores[name]
+def _cue_share(name: str) -> float:
+    """The share of cue words in the name of a 'tag.name'."""
     words = _WORD.findall(name.partition(".")[2])
-    return _UNSEEN_CUE * sum(word in _OTHER_CUES for word in words) / len(words)
+    return sum(word in _OTHER_CUES for word in words) / len(words)
 
 
 def pieces(html: str):
@@ -102,6 +102,8 @@ def pieces(html: str):
             place, cues = "main", ()
         elif kind:
             place = "aside" if place in ("main", "aside") else "other"
+        elif place == "main" and any(_cue_share(mark) == 1 for mark in marks):
+            place = "aside"
         cues += tuple(mark for mark in marks if mark not in cues)
         open_tags.append((name, kind, marks, place, cues))
 
@@ -158,7 +160,7 @@ def tag_scores(pages: Iterable[str]) -> dict[str, float]:
                     total[name] += n
                     within[name] += n * (place == "main")
     return {
-        key: -2 * (1 - (within[key] + _DOUBT) / (n + 2 * _DOUBT)) if "." in key else -0.05 - 1.45 * (1 - within[key] / n)
+        key: -2 * (n - within[key] - _DOUBT * _UNSEEN_CUE * _cue_share(key)) / (n + 2 * _DOUBT) if "." in key else -0.05 - 1.45 * (1 - within[key] / n)
         for key, n in total.items()
     }
 
@@ -170,12 +172,17 @@ def main_text(html: str | None, scores: dict[str, float]) -> str:
     """
     best = total = 0.0
     first, found, parts = 0, (0, 0), []
-    for tag, text, place, cues in pieces(html or ""):
+    page = list(pieces(html or ""))
+    sizes = Counter()
+    for _, text, place, cues in page:
+        sizes[place if place or not cues else "marked"] += len(text.split())
+    outside = 0.0 if sizes["main"] >= max(sizes[""], 1) else 1.0
+    for tag, text, place, cues in page:
         if text:
             text = unescape(text)
-            worth = {"main": 1.0, "": 1.0, "aside": 0.0, "other": -1.0}[place]
+            worth = {"main": 1.0, "": outside, "aside": 0.0, "other": -1.0}[place]
             if cues and worth > 0:
-                worth += min(_cue_score(name, scores) for name in cues)
+                worth += min(scores.get(name, _UNSEEN_CUE * _cue_share(name)) for name in cues)
             score = len(text.split()) * worth
             parts.append(text if worth > 0 else " ")
         else:

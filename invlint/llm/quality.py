@@ -1,9 +1,10 @@
 """A quality score for texts by the votes of their nearest labelled neighbours.
 
 A text is described by its form, not its vocabulary: triples of neighbouring characters, with all
-letters of a case alike, and words that repeat the word before. Latent semantic analysis of
-labelled texts turns that into short vectors. Every document is compared with every labelled
-vector, in blocks of exact cosine products, and its nearest neighbours vote by similarity.
+letters of a case alike, words that repeat the word before, and whether it is too short for any
+triple. Latent semantic analysis of labelled texts turns that into short vectors. Every document is
+compared with every labelled vector, in blocks of exact cosine products, and its nearest neighbours
+vote by similarity.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from invlint.llm import textbytes as tb
 
 _TRIPLES = 2048
-_FEATURES = _TRIPLES + 1
+_FEATURES = _TRIPLES + 2
+#: A text with less of its description in the latent vectors than this is like no labelled text.
+_KNOWN = 0.01
 _BLOCK = 1000
 
 
@@ -35,12 +38,12 @@ _CLASS = _classes()
 
 
 def describe(texts: pa.Array) -> np.ndarray:
-    """One row of damped feature counts for each text; zeros for '' and NULL."""
+    """One row of damped feature counts for each text; NULL counts as ''."""
     blocks = [np.zeros((0, _FEATURES), np.float32)]
     for first, end, data, offsets in tb.slices(texts):
         rows = end - first
         counts = np.zeros((rows, _FEATURES), dtype=np.float32)
-        if len(data) > 2:
+        if len(data):
             kinds = _CLASS[data]
             triple = (kinds[:-2] << 10) + (kinds[1:-1] << 5) + kinds[2:]
             owner = np.repeat(np.arange(rows), np.diff(offsets))
@@ -51,6 +54,7 @@ def describe(texts: pa.Array) -> np.ndarray:
             words = tb.hash_spans(data, starts, ends)
             again = (words[1:] == words[:-1]) & (text[1:] == text[:-1])
             counts[:, _TRIPLES] = 10 * np.bincount(text[1:][again], minlength=rows)
+        counts[:, _TRIPLES + 1] = np.diff(offsets) < 3
         blocks.append(np.sqrt(counts))
     return np.concatenate(blocks)
 
@@ -70,8 +74,12 @@ class Neighbours:
     nearest: int
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The share of good neighbours' votes for each text, from 0 to 1."""
-        latent = _unit(_unit(describe(texts) * self.weights) @ self.axes).astype(np.float32)
+        """The share of good neighbours' votes for each text, from 0 to 1; 0.5 if no labelled text is like it."""
+        if not len(self.good):
+            return np.full(len(texts), 0.5)
+        latent = _unit(describe(texts) * self.weights) @ self.axes
+        unknown = np.linalg.norm(latent, axis=1) < _KNOWN
+        latent = _unit(latent).astype(np.float32)
         out = [np.zeros(0)]
         for first in range(0, len(latent), _BLOCK):
             alike = latent[first : first + _BLOCK] @ self.vectors.T
@@ -79,13 +87,13 @@ class Neighbours:
             near = np.argpartition(-alike, k - 1, axis=1)[:, :k]
             votes = np.maximum(np.take_along_axis(alike, near, axis=1), 1e-6).astype(np.float64) ** 8
             out.append((votes * self.good[near]).sum(axis=1) / votes.sum(axis=1))
-        return np.concatenate(out)
+        return np.where(unknown, 0.5, np.concatenate(out))
 
 
 def fit_neighbours(texts: list[str | None], good: list[int], dimensions: int = 48, nearest: int = 15) -> Neighbours:
-    """Latent vectors of the labelled texts. ValueError without any."""
-    if not texts:
-        raise ValueError("no labelled texts to learn from")
+    """Latent vectors of the labelled texts, whatever their order: ties between neighbours go by text."""
+    pairs = sorted((text or "", label) for text, label in zip(texts, good))
+    texts, good = [text for text, _ in pairs], [label for _, label in pairs]
     counts = describe(pa.array(texts, pa.string()))
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     rows = _unit(counts * weights)

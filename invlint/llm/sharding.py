@@ -82,6 +82,9 @@ def write_shards(docs: DataFrame, path: str, weights: Sequence[float], id_col: s
     """Write the documents, columns unchanged, to one folder ``shard=<n>`` per shard.
 
     Tasks write what they hold to every shard's folder, so a shard is never gathered in one task.
+    ValueError if the documents have a column ``shard``, which the folders would hide.
     """
+    if "shard" in map(str.lower, docs.columns):
+        raise ValueError("the documents have a column shard; rename it")
     shard = rendezvous_shard(stable_key(docs, id_col, text_col), weights)
     docs.withColumn("shard", shard).write.partitionBy("shard").parquet(path)

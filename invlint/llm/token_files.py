@@ -198,4 +198,5 @@ def read_tokens(files: DataFrame, shuffle_seed: int | None = None) -> DataFrame:
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path").repartition("path").mapInArrow(read, "path string, id bigint, nth bigint, ids binary")
+    # Spark merges small partitions unless their number is given: a row here stands for a whole file.
+    return files.select("path").repartition(min(max(1, files.count()), 10_000), "path").mapInArrow(read, "path string, id bigint, nth bigint, ids binary")

@@ -119,6 +119,45 @@ def test_benchmark_passages(spark, docs, rows):
     assert decontamination.find_items(clean, tests).where("hits.n_hit > 0").count() == 0
 
 
+def _hits(text: str | None, items: list[tuple], window: int) -> tuple[set, set]:
+    """Places of words inside hits and names of the items hit, by comparing every stretch of words."""
+    found, places, names = re.findall(r"[^\W_]+", (text or "").lower()), set(), set()
+    for name, item in items:
+        wanted = re.findall(r"[^\W_]+", (item or "").lower())
+        size = min(window, len(wanted))
+        stretches = {tuple(wanted[k : k + size]) for k in range(len(wanted) - size + 1)} if size else set()
+        for at in range(len(found) - size + 1):
+            if tuple(found[at : at + size]) in stretches:
+                places.update(range(at, at + size))
+                names.add(name)
+    return places, names
+
+
+@pytest.mark.parametrize("block_words", [30, 100_000])
+def test_hits_are_those_of_every_stretch_whatever_the_blocks(spark, empty, block_words):
+    rng = random.Random(8)
+    some = lambda n: " ".join(rng.choice("abcd") for _ in range(n))
+    items = [("x", some(14)), ("y", some(6)), ("", some(5)), (None, some(5)), (None, some(5)), ("x", some(3) + " e"), ("z", None)]
+    texts = [(k, some(rng.randrange(60)), "hers") for k in range(80)] + [(80, None, None), (81, "", None)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string, _hits string")
+    tests = spark.createDataFrame(items, "item_id string, text string")
+    got = {r.doc_id: r.hits for r in decontamination.find_items(docs, tests, window=5, block_words=block_words).collect()}
+    for doc, text, _ in texts:
+        places, names = _hits(text, items, 5)
+        assert got[doc]["n_hit"] == len(places) and set(got[doc]["items"]) == names
+        assert {p for s in got[doc]["spans"] for p in range(s["first"], s["end"])} == places
+    clean = {r.doc_id: r.text for r in decontamination.remove_items(docs, tests, window=5, block_words=block_words).collect()}
+    for doc, text, _ in texts:
+        left, removed, total = (text or "").split(), 0, len((text or "").split())
+        while (places := _hits(" ".join(left), items, 5)[0]) and removed <= total / 2:
+            removed += len(places)
+            left = [word for at, word in enumerate(left) if at not in places]
+        assert (doc in clean) == (removed <= total / 2)
+        assert doc not in clean or (clean[doc] or "").split() == left
+    assert decontamination.remove_items(empty, tests).count() == 0
+    assert decontamination.remove_items(docs, tests.where("false")).count() == len(texts)
+
+
 def test_mix_comes_near_its_targets(spark, docs, rows, empty):
     mixed = mixing.mix_sources(spark, docs).collect()
     assert len(mixed) == len(rows)
@@ -156,6 +195,21 @@ def test_shards_take_rows_only_into_a_new_one(spark, docs, rows, empty):
     assert sharding.deal_documents(empty, [1.0, 2.0]).count() == 0
 
 
+def test_written_shards_hold_the_documents_unchanged(spark, docs, tmp_path):
+    path = str(tmp_path / "shards")
+    sharding.write_shards(docs, path, [1.0, 2.0])
+    stored = spark.read.parquet(path)
+    assert stored.drop("shard").exceptAll(docs).isEmpty() and docs.exceptAll(stored.drop("shard")).isEmpty()
+    with pytest.raises(ValueError):
+        sharding.write_shards(stored, path + "2", [1.0])
+
+
+def test_one_document_stays_whatever_the_other_columns(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text, 5, 6, 7), (2, text, 5, 6, 7), (2, text, 5, 6, 7)], "doc_id int, text string, _id int, id int, place int")
+    assert [r.doc_id for r in jaccard.keep_one(spark, docs).collect()] == [1]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
@@ -203,6 +257,20 @@ def test_quality_votes():
     assert (scores[:20] > 0.7).all() and (scores[20:40] < 0.3).all() and ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_scores_of_empty_texts_do_not_hang_on_the_order_of_labels():
+    import pyarrow as pa
+
+    rng = random.Random(4)
+    labelled = [(_text(rng, 40), 1) for _ in range(40)] + [(t, 0) for t in ("", None, "a", "x y", "b", "one two") * 4]
+    odd = pa.array(["", None, " ", "a", "ab"], pa.string())
+    found = []
+    for _ in range(3):
+        rng.shuffle(labelled)
+        found.append(quality.fit_neighbours(*map(list, zip(*labelled))).score(odd).tolist())
+    assert found[0] == found[1] == found[2] and max(found[0]) < 0.3 and found[0][0] == found[0][1]
+    assert quality.fit_neighbours([], []).score(odd).tolist() == [0.5] * 5
+
+
 def test_main_text():
     page = (
         "<html><head><title>t</title></head><nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>one\n two"
@@ -231,13 +299,29 @@ def test_cue_words_do_not_exclude_whole_texts():
         f"<body id='search'><p>{words}</p><div class='ad'>buy it</div></body>",
         f"<body><a href='#t'>Skip</a><div class='widget'><p>{words}</p></div><nav>a b c</nav></body>",
         f"<article><p>these are</p><div class='ad'>buy it</div><section id='related-work'>{words[10:]}</section></article>",
-        f"<article><h2 id='search-and-rescue'>these</h2><section id='ad'>{words[6:]}</section></article>",
+        f"<article><h2 id='search-and-rescue'>these</h2><section id='no-ad'>{words[6:]}</section></article>",
     ):
         assert main_text.main_text(page, scores).removeprefix("Skip ") == words
     comments = "<div class='comments'>" + "<div><p><a>Me</a></p><p>I like it</p></div>" * 5 + "</div>"
     assert main_text.main_text(f"<div><p>{words}</p></div>{comments}", scores) == words
 
 
+def test_articles_are_rid_of_what_is_not_theirs():
+    """The comments, notices and adverts are made up for the test."""
+    labelled = "<nav><a>x</a></nav><article><h2>y</h2><p>z</p></article><footer>w</footer>"
+    scores = main_text.tag_scores([labelled] * 9)
+    inside = "<div class='{}'><p>so many words that are no part of the article at all</p></div>"
+    for name in ("comments", "cookie-notice", "ad", "ad-300"):
+        page = f"<article><p>one two</p>{inside.format(name)}<p>three</p></article>"
+        assert main_text.main_text(page, scores) == "one two three"
+    between = "<div>" + "word " * 18 + "</div>"
+    first, second = "a " * 30, "b " * 30
+    page = f"<article><p>{first}</p></article>{between}<article><p>{second}</p></article>"
+    assert main_text.main_text(page, scores) == (first + second).strip()
+    card = f"<article>see also</article><div><p>{first}</p></div>"
+    assert main_text.main_text(card, scores).endswith(first.strip())
+
+
 def test_open_heads_and_empty_drawings():
     scores = main_text.tag_scores(["<nav><a>x</a></nav><article><h2>y</h2><p>z</p></article>"])
     head = "<html><head><meta charset=utf-8><title>no</title><style>p{}</style><script>no()</script><link href=x>"
