@@ -42,6 +42,11 @@ def lenient_real(c: Column | str) -> Column:
     return F.when(c.isNotNull(), F.coalesce(number, F.lit(0.0)))
 
 
+def plain_number_text(c: Column | str) -> Column:
+    """The text without '$' before a digit and without commas that part off three digits: '$1,200.00' gives '1200.00'."""
+    return F.regexp_replace(_col(c), r"\$(?=[0-9])|(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", "")
+
+
 def is_plain_decimal(c: Column | str) -> Column:
     """True when the text is only an optional sign, digits and an optional decimal fraction."""
     return _col(c).rlike(PLAIN_DECIMAL)

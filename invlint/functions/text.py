@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,6 +43,18 @@ def normalize_name(c: Column | str) -> Column:
     return _normalize_batch(F.col(c) if isinstance(c, str) else c)
 
 
+def standard_form(c: Column | str, forms: Iterable[str] = ()) -> Column:
+    """The one of ``forms`` that a text equals but for case and outer white space, else the text case-folded."""
+    known = {form.strip().casefold(): form for form in forms}
+
+    @pandas_udf(StringType())
+    def of(texts: pd.Series) -> pd.Series:
+        folded = texts.map(lambda text: text.strip().casefold(), na_action="ignore")
+        return folded.map(lambda text: known.get(text, text), na_action="ignore")
+
+    return of(F.col(c) if isinstance(c, str) else c)
+
+
 def trigrams(c: Column | str) -> Column:
     """The distinct 3-character substrings of a text, as an array; empty below 3 characters."""
     c = F.col(c) if isinstance(c, str) else c

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from invlint.functions.parsing import age_millis, capture_text, lenient_real as read_real, parse_instant, whole_days
 from invlint.operators.checks import union_all
-from invlint.plans import boms, duplicates, feed, history, integrity, learning, merging, register, remediation, reports, snapshot
+from invlint.plans import boms, consistency, duplicates, feed, formats, history, integrity, learning, merging, register, remediation, reports, snapshot
 from invlint.plans.detectors import Options, run_detector
 from invlint.streaming import feed_stream
 from invlint.sources.store import append_table, cut_lineage, is_file, read_stored, source_store, write_table
@@ -215,6 +215,11 @@ def issue_register(spark: SparkSession, root: str) -> DataFrame:
     return known
 
 
+def findings_hidden_by_format(spark: SparkSession, root: str) -> DataFrame:
+    """Findings missed, or wrongly made, only because a status, type, unit or number is written in another form."""
+    return formats.findings_hidden_by_format(scan_tables(spark, root), OPTIONS)
+
+
 def issues_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Detectors by number of findings, largest first, after a release run."""
     return release_snapshot(spark, root)
@@ -365,6 +370,11 @@ def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return integrity.referential_integrity_report(scan_tables(spark, root))
 
 
+def consistent_release(spark: SparkSession, root: str) -> DataFrame:
+    """Store a release in which every reference resolves; one row per broken reference of a row left out."""
+    return consistency.write_consistent_release(spark, scan_tables(spark, root), source_store(spark, "consistent", root))
+
+
 def orders_missing_counterparty(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose vendor or customer is NULL or unknown."""
     return integrity.orders_missing_counterparty(
