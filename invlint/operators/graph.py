@@ -73,6 +73,21 @@ def reachable(spark: SparkSession, edges: DataFrame, starts: DataFrame) -> DataF
     return found
 
 
+def edges_to_loops(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """The distinct ``edges`` that lead to a loop; with ``src`` and ``dst`` exchanged, those that come from one.
+
+    Each round takes away the edges that end where no edge goes on. A round is one join over the edges
+    still left, and there are as many rounds as the longest path outside loops has edges.
+    """
+    left = cut_lineage(spark, edges.select("src", "dst").where("src is not null and dst is not null").distinct())
+    before, now = -1, left.count()
+    while now and now != before:
+        goes_on = left.select(F.col(src).alias(dst)).distinct()
+        left = cut_lineage(spark, left.join(goes_on, dst, "left_semi").select("src", "dst"))
+        before, now = now, left.count()
+    return left
+
+
 def cycle_nodes(closure: DataFrame) -> DataFrame:
     """Nodes that reach themselves, with the fewest edges back (``cycle_length``)."""
     return closure.where(F.col("root") == F.col("node")).select(

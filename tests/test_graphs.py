@@ -10,6 +10,7 @@ from compare import assert_same_rows, spark_rows
 from conftest import data_dir
 
 from invlint.functions.text import normalize_text
+from invlint.operators import graph
 from invlint.plans import boms, duplicates
 from invlint.sources.tables import ENTITY_COLUMNS, ddl, empty_tables, load_tables
 
@@ -60,6 +61,7 @@ def test_cycles_and_depths(spark, bom_case):
     reach = {r: _bfs(edges, r) for r in edges}
     cyclic = {r: reach[r][r] for r in edges if r in reach[r]}
     got = {r["product_id"]: r["cycle_length"] for r in boms.bom_cycles(spark, tables, closure).collect()}
+    assert {r["product_id"]: r["cycle_length"] for r in boms.bom_cycles(spark, tables).collect()} == got
     assert got == cyclic
     on_cycle = set(cyclic)
     memo: dict[str, int] = {}
@@ -247,7 +249,7 @@ def test_cost_rollup_matches_recursive_sum(spark, bom_case):
     want = _brute_rollup(
         edges, pd.read_parquet(f"{root}/products.parquet"), pd.read_parquet(f"{root}/vendor_items.parquet")
     )
-    got = spark_rows(boms.bom_cost_rollup(spark, tables, closure))
+    got = spark_rows(boms.bom_cost_rollup(spark, tables))
     assert_same_rows(got, [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in want])
 
 
@@ -278,3 +280,13 @@ def test_cost_rollup_on_built_rows(spark):
     assert not got["kit"]["priced_below_parts"]
     assert got["cheap"]["priced_below_parts"] and got["cheap"]["own_cost"] == 3.0
     assert got["c"]["has_cycle"] and got["c"]["parts_cost"] is None and got["d"]["has_cycle"]
+
+
+def test_edges_to_loops(spark):
+    edges = [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("d", "e"), ("f", "f"), ("e", "f"), ("f", "g"), ("x", "y"), ("x", "y"), (None, "a")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    leading = graph.edges_to_loops(spark, df)
+    assert sorted(map(tuple, leading.collect())) == [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("d", "e"), ("e", "f"), ("f", "f")]
+    within = graph.edges_to_loops(spark, leading, "dst", "src")
+    assert sorted(map(tuple, within.collect())) == [("b", "c"), ("c", "b"), ("c", "d"), ("d", "e"), ("e", "f"), ("f", "f")]
+    assert graph.edges_to_loops(spark, df.where("false")).isEmpty()
