@@ -10,6 +10,15 @@ from invlint.functions.text import standard_form
 from invlint.plans.detectors import DEFAULT_OPTIONS, Options, Tables
 from invlint.plans.register import distinct_findings
 
+#: Detectors that read no column which ``standardised`` rewrites, so both sides show the same findings.
+_UNAFFECTED = (
+    "products_duplicate_names",
+    "vendors_no_products",
+    "vendors_duplicate_names",
+    "customers_duplicate_names",
+    "customers_no_orders",
+)
+
 
 def standardised(tables: Tables, options: Options = DEFAULT_OPTIONS) -> dict[str, DataFrame]:
     """The tables with statuses, item types, units and numbers each written in one form.
@@ -39,7 +48,7 @@ def findings_hidden_by_format(tables: Tables, options: Options = DEFAULT_OPTIONS
     Columns: view_name, record_id, and effect: 'hidden' if the rules miss it in the stored tables,
     'false' if they report it only because of how a value is written.
     """
-    stored = distinct_findings(tables, options).withColumn("effect", F.lit("false"))
-    copies = distinct_findings(standardised(tables, options), options).withColumn("effect", F.lit("hidden"))
+    stored = distinct_findings(tables, options, _UNAFFECTED).withColumn("effect", F.lit("false"))
+    copies = distinct_findings(standardised(tables, options), options, _UNAFFECTED).withColumn("effect", F.lit("hidden"))
     sides = stored.union(copies).groupBy("view_name", "record_id")
     return sides.agg(F.count(F.lit(1)).alias("n"), F.min("effect").alias("effect")).where("n = 1").drop("n")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ REGISTER_TABLE = "issue_register"
 REGISTER_SCHEMA = "view_name string, record_id string, first_seen string, last_seen string, status string, times_opened int, run string"
 
 
-def distinct_findings(tables: Tables, options: Options = DEFAULT_OPTIONS) -> DataFrame:
+def distinct_findings(tables: Tables, options: Options = DEFAULT_OPTIONS, without: Collection[str] = ()) -> DataFrame:
     """view_name and record_id of everything the fourteen detectors find, each once.
 
-    Each detector's findings are stored by themselves, so no plan holds all fourteen.
+    Detectors named in ``without`` do not run. Each detector's findings are stored by themselves, so
+    no plan holds all fourteen.
     """
     parts = []
-    for d in DETECTORS:
+    for d in (d for d in DETECTORS if d.name not in without):
         found = run_detector(d.name, tables, options, ordered=False)
         named = found.select(F.lit(d.name).alias("view_name"), finding_record_id(d.name, found).cast("string").alias("record_id"))
         parts.append(cut_lineage(found.sparkSession, named.distinct()))
