@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from invlint.functions.parsing import lenient_real
 from invlint.functions.text import normalize_name, trigrams
 from invlint.operators.checks import duplicate_values, present_text, union_all
 from invlint.operators.graph import connected_components
+from invlint.operators.similar_sets import may_be_similar
 from invlint.plans.detectors import Tables
+from invlint.sources.store import cut_lineage
 
 # Parties whose names are compared: table, id column, code column.
 PARTY_TABLES = (
@@ -143,14 +144,9 @@ def duplicate_entity_clusters(spark: SparkSession, t: Tables) -> DataFrame:
 def near_duplicate_names(t: Tables, num: int = NEAR_NUM, den: int = NEAR_DEN) -> DataFrame:
     """Each product's most similar other product name, when trigram Jaccard is at least num/den.
 
-    Exact, not sampled: names are compared once per distinct normalized name, and candidate
-    pairs come from prefix filtering. With grams ordered rarest first, two sets of Jaccard at
-    least t must share a gram among the first ``|x| - ceil(t|x|) + 1`` grams of each, so the
-    candidate join misses no qualifying pair while the common grams stay out of it. Pairs are
-    also filtered by size (``t|x| <= |y| <= |x|/t``) and by position: sharing their first
-    prefix gram at ranks i and j, two sets overlap in at most ``1 + min(|x|-i, |y|-j)`` grams,
-    which must reach ``ceil(t(|x|+|y|)/(1+t))``. Survivors are verified on 64-bit gram hashes.
-    Ties go to the smallest product id.
+    Exact, not sampled: names are compared once per distinct normalized name, and only where
+    ``may_be_similar`` finds a common signature, which it does for every pair that near. These
+    pairs are verified on 64-bit gram hashes. Ties go to the smallest product id.
     """
     products = t["products"].where(F.col("name").isNotNull()).select(
         "product_id", normalize_name("name").alias("norm")
@@ -164,34 +160,11 @@ def near_duplicate_names(t: Tables, num: int = NEAR_NUM, den: int = NEAR_DEN) ->
             F.xxhash64("norm").alias("id"),
             "norm",
             "min_pid",
-            F.size("grams").alias("n"),
-            F.array_sort(F.transform("grams", lambda g: F.xxhash64(g))).alias("hashes"),
-            "grams",
+            F.transform("grams", lambda g: F.xxhash64(g)).alias("hashes"),
         )
     )
-    exploded = names.select("id", "n", F.explode("grams").alias("gram"))
-    freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    # prefix length |x| - ceil(t|x|) + 1 with t = num/den, in integers
-    prefix_len = F.col("n") - F.floor((F.col("n") * num + den - 1) / den) + 1
-    ranked = exploded.join(freq, "gram").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id").orderBy("freq", "gram"))
-    )
-    prefixes = ranked.where(F.col("pos") <= prefix_len).select("id", "n", "gram", "pos")
-    a = prefixes.select(F.col("id").alias("a"), F.col("n").alias("na"), "gram", F.col("pos").alias("pa"))
-    b = prefixes.select(F.col("id").alias("b"), F.col("n").alias("nb"), "gram", F.col("pos").alias("pb"))
-    # least overlap for Jaccard t: ceil(t (|x| + |y|) / (1 + t)) = ceil(num (|x| + |y|) / (num + den))
-    needed = F.floor((F.lit(num) * (F.col("na") + F.col("nb")) + num + den - 1) / (num + den))
-    candidates = (
-        a.join(b, "gram")
-        .where(
-            (F.col("a") < F.col("b"))
-            & (F.col("nb") * den >= F.col("na") * num)
-            & (F.col("na") * den >= F.col("nb") * num)
-            & (F.lit(1) + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= needed)
-        )
-        .select("a", "b")
-        .distinct()
-    )
+    names = cut_lineage(products.sparkSession, names)
+    candidates = may_be_similar(names.select("id", F.col("hashes").alias("elements")), num, den)
     ga = names.select(F.col("id").alias("a"), F.col("norm").alias("norm_a"), F.col("hashes").alias("ha"), F.col("min_pid").alias("pa"))
     gb = names.select(F.col("id").alias("b"), F.col("norm").alias("norm_b"), F.col("hashes").alias("hb"), F.col("min_pid").alias("pb"))
     scored = (
