@@ -12,6 +12,7 @@ from conftest import data_dir
 from invlint.functions.text import normalize_text
 from invlint.operators import graph
 from invlint.plans import boms, duplicates
+from invlint.sources.store import cut_lineage
 from invlint.sources.tables import ENTITY_COLUMNS, ddl, empty_tables, load_tables
 
 
@@ -290,3 +291,35 @@ def test_edges_to_loops(spark):
     within = graph.edges_to_loops(spark, leading, "dst", "src")
     assert sorted(map(tuple, within.collect())) == [("b", "c"), ("c", "b"), ("c", "d"), ("d", "e"), ("e", "f"), ("f", "f")]
     assert graph.edges_to_loops(spark, df.where("false")).isEmpty()
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The number of rows of each table that the BOM jobs store between their steps."""
+    counts = []
+
+    def counted(spark, df):
+        kept = cut_lineage(spark, df)
+        counts.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(graph, "cut_lineage", counted)
+    monkeypatch.setattr(boms, "cut_lineage", counted)
+    return counts
+
+
+def _nested_kits(spark):
+    """Ten kits, each in the one before, with thirty parts of their own; the last kit's first part is inactive."""
+    rows = [(f"K{k}", f"K{k + 1}") for k in range(9)] + [(f"K{k}", f"P{k}-{n}") for k in range(10) for n in range(30)]
+    ids = sorted({end for row in rows for end in row})
+    return {
+        "item_boms": spark.createDataFrame(rows, "product_id string, child_product_id string"),
+        "products": spark.createDataFrame([(i, i, int(i != "P9-0")) for i in ids], "product_id string, name string, is_active int"),
+    }
+
+
+def test_explosion_searches_without_parts_that_have_no_components(spark, stored):
+    found = boms.bom_explosion(spark, _nested_kits(spark)).collect()
+    assert len(found) == 45 + 30 * 55
+    assert {r["min_depth"] for r in found if (r["root_product_id"], r["component_id"]) == ("K0", "P9-3")} == {10}
+    assert sum(stored) < 2 * 309
