@@ -323,3 +323,9 @@ def test_explosion_searches_without_parts_that_have_no_components(spark, stored)
     assert len(found) == 45 + 30 * 55
     assert {r["min_depth"] for r in found if (r["root_product_id"], r["component_id"]) == ("K0", "P9-3")} == {10}
     assert sum(stored) < 2 * 309
+
+
+def test_depths_are_raised_without_parts_that_have_no_components(spark, stored):
+    found = {r["product_id"]: (r["max_depth"], r["component_count"]) for r in boms.bom_depth(spark, _nested_kits(spark)).collect()}
+    assert found == {f"K{k}": (10 - k, 9 - k + 30 * (10 - k)) for k in range(10)}
+    assert sum(stored) < 6 * 309
