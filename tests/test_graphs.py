@@ -329,3 +329,9 @@ def test_depths_are_raised_without_parts_that_have_no_components(spark, stored):
     found = {r["product_id"]: (r["max_depth"], r["component_count"]) for r in boms.bom_depth(spark, _nested_kits(spark)).collect()}
     assert found == {f"K{k}": (10 - k, 9 - k + 30 * (10 - k)) for k in range(10)}
     assert sum(stored) < 6 * 309
+
+
+def test_deep_inactive_components_search_only_for_broken_parts(spark, stored):
+    found = boms.deep_inactive_components(spark, _nested_kits(spark)).collect()
+    assert {(r["root_product_id"], r["component_id"], r["min_depth"]) for r in found} == {(f"K{k}", "P9-0", 10 - k) for k in range(10)}
+    assert sum(stored) < 2 * 309
