@@ -335,3 +335,9 @@ def test_deep_inactive_components_search_only_for_broken_parts(spark, stored):
     found = boms.deep_inactive_components(spark, _nested_kits(spark)).collect()
     assert {(r["root_product_id"], r["component_id"], r["min_depth"]) for r in found} == {(f"K{k}", "P9-0", 10 - k) for k in range(10)}
     assert sum(stored) < 2 * 309
+
+
+def test_where_used_searches_from_top_level_products_only(spark, stored):
+    found = boms.component_where_used(spark, _nested_kits(spark)).collect()
+    assert len(found) == 309 and {r["top_level_count"] for r in found} == {1}
+    assert sum(stored) < 3 * 309
