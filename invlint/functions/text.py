@@ -64,3 +64,30 @@ def trigrams(c: Column | str) -> Column:
             F.transform(F.sequence(F.lit(1), F.length(c) - 2), lambda i: F.substring(c, i, 3))
         ),
     ).otherwise(F.array().cast("array<string>"))
+
+
+#: What ends the short form of an id that is no UUID, so that it is longer than any UUID's.
+_AS_WRITTEN = b" " * 17
+_UUID_PARTS = ((1, 8), (10, 4), (15, 4), (20, 4), (25, 12))
+
+
+def short_id(c: Column | str) -> Column:
+    """A record id in fewer bytes, others for each id; ``full_id`` gives the id back.
+
+    A UUID's 36 characters hold 16 bytes. Any other id keeps its text.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    uuid_like = (F.octet_length(c) == 36) & (F.lower(c) == c)
+    for start, _ in _UUID_PARTS[1:]:
+        uuid_like &= F.substring(c, start - 1, 1) == "-"
+    packed = F.unhex(F.concat(*[F.substring(c, start, length) for start, length in _UUID_PARTS]))
+    return F.coalesce(F.when(uuid_like, packed), F.concat(c.cast("binary"), F.lit(_AS_WRITTEN)))
+
+
+def full_id(c: Column | str) -> Column:
+    """The id that ``short_id`` made shorter."""
+    c = F.col(c) if isinstance(c, str) else c
+    digits, size = F.lower(F.hex(c)), F.octet_length(c)
+    parts = [F.substring(digits, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    written = F.substr(c, F.lit(1), size - len(_AS_WRITTEN)).cast("string")
+    return F.when(size == 16, F.concat(*[x for part in parts for x in (F.lit("-"), part)][1:])).otherwise(written)

@@ -30,7 +30,7 @@ from invlint.plans.detectors import (
     finding_record_id,
     run_detector,
 )
-from invlint.sources.store import read_stored, table_path, write_table
+from invlint.sources.store import joins_filtered, read_stored, table_path, write_table
 
 SUMMARY_TABLE = "issues_summary"
 HISTORY_TABLE = "issues_history"
@@ -76,7 +76,7 @@ def write_snapshots(
         found = run_detector(name, tables, options, ordered=False)
         return write_table(found.withColumn("captured_at", F.lit(stamp)), store, snapshot_table(name))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+    with joins_filtered(spark), ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         futures = {d.name: pool.submit(write, d.name) for d in DETECTORS}
         return {name: future.result() for name, future in futures.items()}
 

@@ -7,7 +7,7 @@ from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from invlint.plans.detectors import DETECTOR_NAMES, Options, run_detector
+from invlint.plans.detectors import BY_NAME, DEFAULT_OPTIONS, DETECTOR_NAMES, Options, run_detector
 from invlint.plans.reference_sql import reference_sql
 from invlint.sources.tables import ENTITY_COLUMNS, ddl, empty_tables, load_tables
 
@@ -176,3 +176,14 @@ def test_detector_plans_have_no_python_or_cartesian_product(spark):
     for name in DETECTOR_NAMES:
         plan = run_detector(name, tables)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "CartesianProduct" not in plan, name
+
+
+@pytest.mark.parametrize("name", DETECTOR_NAMES)
+def test_findings_are_those_of_the_rule_on_ids_as_written(spark, name):
+    tables = load_tables(spark, data_dir("odd"))
+    assert_same_rows(spark_rows(run_detector(name, tables)), spark_rows(BY_NAME[name].run(tables, DEFAULT_OPTIONS)))
+
+
+def test_rules_join_ids_in_their_short_form(spark):
+    plan = run_detector("products_no_vendor", load_tables(spark, data_dir("sf0.001")))._jdf.queryExecution().analyzed().toString()
+    assert "unhex" in plan

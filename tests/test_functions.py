@@ -8,7 +8,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from invlint.functions.parsing import json_object, lenient_real, parse_instant, whole_days
-from invlint.functions.text import normalize_text
+from invlint.functions.text import full_id, normalize_text, short_id
 from invlint.plans import jobs
 from invlint.plans.reference_sql import reference_sql
 
@@ -97,3 +97,13 @@ def test_json_object_accepts_one_object_and_nothing_else(spark):
     read = {r.t: r.m for r in rows.select("t", json_object(F.col("t")).alias("m")).collect()}
     assert {t: read[t].get("a") for t in good} == good
     assert [t for t in [*bad, None] if read[t] is not None] == []
+
+
+def test_short_ids_are_as_distinct_as_the_ids_and_give_them_back(spark):
+    uuid = "888bdda9-7870-4026-3684-1bf43d1fa9d1"
+    others = [uuid.upper(), uuid.replace("-", ""), "-" * 36, "g" + uuid[1:], "888bdda9-7870-4026-3684--bf43d1fa9d1", "A-17", "x" * 16, "\u00e9", " ", "", None]
+    df = spark.createDataFrame([(t,) for t in [uuid, *others]], "t string")
+    rows = df.select("t", short_id("t").alias("short")).select("t", "short", full_id("short").alias("full")).collect()
+    assert [r.full for r in rows] == [r.t for r in rows]
+    assert len({r.short for r in rows}) == len(rows)
+    assert len(rows[0].short) == 16

@@ -173,3 +173,12 @@ def test_snapshot_delta_classifies_findings(spark):
     b = spark.createDataFrame([("v", "2"), ("v", "3"), ("w", "1")], schema)
     got = sorted(tuple(r) for r in snapshot.snapshot_delta(a, b).collect())
     assert got == [("v", "1", "resolved"), ("v", "2", "persisting"), ("v", "3", "new"), ("w", "1", "new")]
+
+
+def test_snapshots_are_joined_with_filtered_keys_and_settings_come_back(spark, monkeypatch):
+    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before, seen, run = spark.conf.get(name), set(), snapshot.run_detector
+    monkeypatch.setattr(snapshot, "run_detector", lambda *a, **b: seen.add(spark.conf.get(name)) or run(*a, **b))
+    snapshot.write_snapshots(empty_tables(spark), new_store())
+    assert seen == {"64MB"}
+    assert spark.conf.get(name) == before
