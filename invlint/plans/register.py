@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from invlint.functions.parsing import capture_text
 from invlint.operators.checks import union_all
 from invlint.plans.detectors import DEFAULT_OPTIONS, DETECTORS, Options, Tables, finding_record_id, run_detector
-from invlint.sources.store import cut_lineage, table_path, write_part
+from invlint.sources.store import cut_lineage, joins_filtered, table_path, write_part
 
 REGISTER_TABLE = "issue_register"
 REGISTER_SCHEMA = "view_name string, record_id string, first_seen string, last_seen string, status string, times_opened int, run string"
@@ -26,7 +26,8 @@ def distinct_findings(tables: Tables, options: Options = DEFAULT_OPTIONS, withou
     for d in (d for d in DETECTORS if d.name not in without):
         found = run_detector(d.name, tables, options, ordered=False)
         named = found.select(F.lit(d.name).alias("view_name"), finding_record_id(d.name, found).cast("string").alias("record_id"))
-        parts.append(cut_lineage(found.sparkSession, named.distinct()))
+        with joins_filtered(found.sparkSession):
+            parts.append(cut_lineage(found.sparkSession, named.distinct()))
     return union_all(parts)
 
 
