@@ -105,8 +105,11 @@ def merge_entity(table: DataFrame, deciding: DataFrame, entity: str) -> DataFram
 
 
 def merge_feed(tables: Tables, feed: DataFrame) -> dict[str, DataFrame]:
-    """products, inventory_lines and sales_orders as they stand after the feed."""
-    valid = valid_changes(feed)
+    """products, inventory_lines and sales_orders as they stand after the feed.
+
+    Redelivered copies stay in, as the deciding change is the same with them.
+    """
+    valid = with_reason(feed).where(F.col("reason").isNull())
     return {
         entity: merge_entity(tables[entity], deciding_changes(valid, entity), entity)
         for entity in FEED_ENTITIES

@@ -161,3 +161,10 @@ def test_last_run_of_the_history_counts_the_merged_tables(spark):
     earlier = read_table(spark, root, "record_changes").where("changed_at < timestamp'2026-07-01 00:00:00Z'")
     merged = {**load_tables(spark, root), **feed.merge_feed(load_tables(spark, root), earlier)}
     assert last == {r["view_name"]: r["issue_count"] for r in feed.detector_counts(merged, jobs.OPTIONS).collect()}
+
+
+def test_merging_shuffles_only_the_changes_of_its_table_by_record(spark):
+    root = data_dir("sf0.001")
+    merged = feed.merge_feed(load_tables(spark, root), read_table(spark, root, "record_changes"))
+    for table in merged.values():
+        assert "hashpartitioning(seq" not in table._jdf.queryExecution().executedPlan().toString()
