@@ -204,10 +204,12 @@ def resolve_cycle(
     store: str,
     as_of: datetime | str,
     options: Options = DEFAULT_OPTIONS,
+    released: str | None = None,
 ) -> DataFrame:
     """Fix negative stock, log the changes and re-snapshot.
 
-    1. release run on the tables as they are (snapshots and the summary: the 'before');
+    1. release run on the tables as they are (snapshots and the summary: the 'before'), unless
+       ``released`` names the store of such a run of these tables at this ``as_of``;
     2. build and apply the negative-stock fixes, store the corrected inventory_lines;
     3. append the changelog of that correction to the audit log;
     4. release run again on the corrected tables (the 'after').
@@ -215,8 +217,9 @@ def resolve_cycle(
     Returns view_name, issue_count_before, issue_count_after for all fourteen detectors.
     """
     options = _with_options(options, as_of)
-    release(spark, tables, store, as_of, options)
-    before = read_summary(spark, store).select(
+    if released is None:
+        release(spark, tables, store, as_of, options)
+    before = read_summary(spark, released or store).select(
         "view_name", F.col("issue_count").alias("issue_count_before")
     )
     # Keep the 'before' counts apart from the summary the second run replaces.

@@ -9,7 +9,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from invlint.plans import remediation, snapshot
+from invlint.plans import jobs, remediation, snapshot
 from invlint.plans.detectors import DETECTOR_NAMES, Options, run_detector
 from invlint.sources.store import read_stored
 from invlint.sources.tables import ENTITY_COLUMNS, ddl, empty_tables, load_tables
@@ -182,3 +182,12 @@ def test_snapshots_are_joined_with_filtered_keys_and_settings_come_back(spark, m
     snapshot.write_snapshots(empty_tables(spark), new_store())
     assert seen == {"64MB"}
     assert spark.conf.get(name) == before
+
+
+def test_delta_makes_one_release_run_before_the_fixes_and_one_after(spark, monkeypatch):
+    runs, write = [], snapshot.write_snapshots
+    monkeypatch.setattr(snapshot, "write_snapshots", lambda *a, **b: runs.append(a[1]) or write(*a, **b))
+    found = jobs.issues_delta(spark, data_dir("sf0.001")).groupBy("view_name", "status").count().collect()
+    assert len(runs) == len(set(runs)) == 2
+    assert {r.view_name for r in found if r.status == "resolved"} == {"inventory_negative_stock"}
+    assert {r.status for r in found} == {"resolved", "persisting"}
