@@ -24,7 +24,7 @@ def distinct_findings(tables: Tables, options: Options = DEFAULT_OPTIONS, withou
     """
     parts = []
     for d in (d for d in DETECTORS if d.name not in without):
-        found = run_detector(d.name, tables, options, ordered=False)
+        found = run_detector(d.name, tables, options, ordered=False, short_ids=True)
         named = found.select(F.lit(d.name).alias("view_name"), finding_record_id(d.name, found).cast("string").alias("record_id"))
         with joins_filtered(found.sparkSession):
             parts.append(cut_lineage(found.sparkSession, named.distinct()))

@@ -73,7 +73,7 @@ def write_snapshots(
     write_table(spark.createDataFrame([], SUMMARY_SCHEMA), store, SUMMARY_TABLE)
 
     def write(name: str) -> str:
-        found = run_detector(name, tables, options, ordered=False)
+        found = run_detector(name, tables, options, ordered=False, short_ids=True)
         return write_table(found.withColumn("captured_at", F.lit(stamp)), store, snapshot_table(name))
 
     with joins_filtered(spark), ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:

@@ -181,9 +181,9 @@ def test_detector_plans_have_no_python_or_cartesian_product(spark):
 @pytest.mark.parametrize("name", DETECTOR_NAMES)
 def test_findings_are_those_of_the_rule_on_ids_as_written(spark, name):
     tables = load_tables(spark, data_dir("odd"))
-    assert_same_rows(spark_rows(run_detector(name, tables)), spark_rows(BY_NAME[name].run(tables, DEFAULT_OPTIONS)))
+    assert_same_rows(spark_rows(run_detector(name, tables, short_ids=True)), spark_rows(BY_NAME[name].run(tables, DEFAULT_OPTIONS)))
 
 
 def test_rules_join_ids_in_their_short_form(spark):
-    plan = run_detector("products_no_vendor", load_tables(spark, data_dir("sf0.001")))._jdf.queryExecution().analyzed().toString()
+    plan = run_detector("products_no_vendor", load_tables(spark, data_dir("sf0.001")), short_ids=True)._jdf.queryExecution().analyzed().toString()
     assert "unhex" in plan
