@@ -44,7 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Writes the token files, which stay, and returns where each document lies in them."""
     folder = posixpath.join(store_root(spark, "token-files"), uuid.uuid4().hex)
-    return jobs.written_tokens(spark, docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # The Python workers go on to other stages with what they remember, so it is kept small.
+    return jobs.written_tokens(spark, docs, folder, model, remembered=200_000)
 
 
 STAGES = [

@@ -65,12 +65,14 @@ def token_limits(spark: SparkSession, root: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 
-def written_tokens(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_path: str) -> DataFrame:
+def written_tokens(
+    spark: SparkSession, docs: DataFrame, folder: str, tokenizer_path: str, remembered: int = token_files.REMEMBERED
+) -> DataFrame:
     """Write ``docs`` as token record files, read them back, and say where each document lies.
 
     Returns (path, doc_id, start, n_tokens, ids_crc32), ``start`` counting tokens over all files.
     """
-    files = token_files.write_tokens(spark, docs, folder, tokenizer_path)
+    files = token_files.write_tokens(spark, docs, folder, tokenizer_path, remembered=remembered)
     read = token_files.read_tokens(files).select(
         "path", "id", "nth", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

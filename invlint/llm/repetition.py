@@ -13,6 +13,8 @@ from invlint.llm import textbytes as tb
 
 _NEWLINE = tb.byte_set("\n")
 _SYMBOLS = tb.byte_set("#*$%&|<>")
+#: Bytes measured at once. Its arrays take about 35 times as many.
+_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def measure(texts: pa.Array, lengths: tuple[int, ...]) -> pa.StructArray:
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "dup_line_chars", "n_repeat_words"]
     names += [f"dup_{n}gram_chars" for n in lengths]
     parts: dict[str, list] = {name: [np.zeros(0, np.int64)] for name in names}
-    for _, _, data, offsets in tb.slices(texts):
+    for _, _, data, offsets in tb.slices(texts, _SLICE_BYTES):
         rows = len(offsets) - 1
         starts, ends, text = tb.spans(~tb.WHITE_SPACE[data], offsets)
         bounds = tb.runs_per_text(text, rows)

@@ -50,15 +50,16 @@ def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts: (first row, end row, bytes, offsets).
 
-    ``offsets`` has one entry more than there are rows and starts at 0. A null reads as ''.
+    A run has at most ``size`` bytes, unless it is one longer text. ``offsets`` has one entry more than
+    there are rows and starts at 0. A null reads as ''.
     """
     data, offsets = whole(texts)
     first = 0
     while first < len(texts):
-        end = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         end = min(max(end, first + 1), len(texts))
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end

@@ -28,8 +28,8 @@ from invlint.sources.store import cut_lineage
 _PARTS = "path string, first_id bigint, first_text bigint, documents bigint, tokens bigint"
 #: Where a space follows and precedes a visible character a new word begins, whatever came before.
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
-#: Words whose ids are remembered in a task.
-_MEMORY = 1_000_000
+#: Words whose ids a Python worker remembers, about 170 MB.
+REMEMBERED = 1_000_000
 
 
 def masked(data: bytes) -> int:
@@ -58,7 +58,8 @@ def unframe(data: memoryview, at: int) -> tuple[bytes, int]:
 class WordEncoder:
     """Encodes whole texts with a byte-level tokenizer, each distinct word once."""
 
-    def __init__(self, model: str):
+    def __init__(self, model: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(model)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.tab = self._ids(["\t"])[0]
@@ -87,7 +88,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text as little-endian integers of ``kind``."""
         split = [text.split(" ") if text else [] for text in texts]
-        if len(self.known) > _MEMORY:
+        if len(self.known) > self.remembered:
             self.known.clear()
         self._learn(list(set().union(*(words[1:] for words in split)).difference(self.known)))
         begun = self._ids([words[0] if words else "" for words in split])
@@ -101,16 +102,16 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: str) -> WordEncoder:
-    return WordEncoder(model)
+def _encoder(model: str, remembered: int) -> WordEncoder:
+    return WordEncoder(model, remembered)
 
 
-def _writer(folder: str, model: str, end_id: int, file_bytes: int):
+def _writer(folder: str, model: str, end_id: int, file_bytes: int, remembered: int):
     """Writes the rows of a task to files; returns a row for each finished file."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = pyarrow.fs.FileSystem.from_uri(folder)
         storage.create_dir(base)
-        encoder = _encoder(model)
+        encoder = _encoder(model, remembered)
         end = np.array([end_id], encoder.kind).tobytes()
         out = None
 
@@ -152,19 +153,21 @@ def write_tokens(
     id_col: str = "doc_id",
     text_col: str = "text",
     file_bytes: int = 64 << 20,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """Write every document's token ids and ``end_id`` to record files in ``folder``.
 
     Files hold documents in ascending order of their integer id, NULL first, repeated ids by a
     hash of the text. Returns one row for each file with the number of its first token. Only
     files in that list count: a task that is run again writes new ones. NULL reads as ''.
-    ``folder`` must lie in storage that every task reaches.
+    ``folder`` must lie in storage that every task reaches. Workers keep the ids of up to about
+    ``remembered`` words, also for later jobs: fewer take less memory and more time.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = file.read()
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("place"))
     ordered = rows.repartitionByRange("id", "place").sortWithinPartitions("id", "place")
-    files = cut_lineage(spark, ordered.mapInArrow(_writer(folder, model, end_id, file_bytes), _PARTS))
+    files = cut_lineage(spark, ordered.mapInArrow(_writer(folder, model, end_id, file_bytes, remembered), _PARTS))
     before = Window.orderBy("first_id", "first_text").rowsBetween(Window.unboundedPreceding, -1)
     return cut_lineage(spark, files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0))))
 

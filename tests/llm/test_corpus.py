@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from invlint.llm import decontamination, jaccard, main_text, mixing, quality, repeats, repetition, sharding, token_counts, token_files
@@ -185,6 +187,16 @@ def test_repetition_rules(spark, empty):
     assert repetition.keep_varied(empty).count() == 0
 
 
+def test_measuring_many_texts_takes_little_memory():
+    texts = pa.array([_text(random.Random(k), 300) for k in range(2000)])
+    repetition.measure(texts[:10], (5, 7, 10))  # fills what is kept for all later calls
+    tracemalloc.start()
+    repetition.measure(texts, (5, 7, 10))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * 2**20
+
+
 def test_shards_take_rows_only_into_a_new_one(spark, docs, rows, empty):
     dealt = sharding.deal_documents(docs, [1.0] * 4, grown=1.0).collect()
     assert len(dealt) == len(rows)
@@ -225,6 +237,17 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows, tmp_path):
     assert files.count() > 1
 
 
+def test_an_encoder_forgets_words_beyond_its_memory(rows):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    texts = [text for _, text, _ in rows]
+    small, large = token_files.WordEncoder(model, remembered=50), token_files.WordEncoder(model)
+    for text in texts:
+        assert small.encode([text]) == large.encode([text])
+    small.encode(["a b"])
+    assert len(small.known) <= 51 < len(large.known)
+
+
 def test_damaged_records_are_noticed():
     record = bytearray(token_files.frame(b"content"))
     assert token_files.unframe(memoryview(record), 0) == (b"content", len(record))
